@@ -95,19 +95,20 @@ def approx_distinct_devices(
     return log.groupBy(*_keys(by)).agg(est.alias(name))
 
 
-def terminal_report(log: DataFrame, names: Sequence[str] = TERMINAL_TYPE_NAMES) -> DataFrame:
-    """Impressions and clicks per terminal type: always one row per type.
-
-    Computed as one global aggregation of conditional counts that is then
-    unfolded into rows, so a type without events still gets its row of
-    zeros, there is no skew on the four keys and no join.
-    """
+def terminal_counts(log: DataFrame, names: Sequence[str] = TERMINAL_TYPE_NAMES) -> DataFrame:
+    """One row of conditional counts, ``pv<i>`` and ``click<i>`` for the
+    ``i``-th terminal type, over events that have a view type."""
     flagged = log.where(F.col("view_type").isNotNull()).withColumn("_type", terminal_type("terminal_id"))
     sums = []
     for i, name in enumerate(names):
         of_type = F.col("_type") == F.lit(name)
         sums.append(F.count_if(of_type & is_impression()).cast("bigint").alias(f"pv{i}"))
         sums.append(F.count_if(of_type & is_click()).cast("bigint").alias(f"click{i}"))
+    return flagged.agg(*sums)
+
+
+def terminal_rows(counts: DataFrame, names: Sequence[str] = TERMINAL_TYPE_NAMES) -> DataFrame:
+    """Unfold the one-row :func:`terminal_counts` into one row per type."""
     rows = F.array(
         *[
             F.struct(
@@ -118,7 +119,17 @@ def terminal_report(log: DataFrame, names: Sequence[str] = TERMINAL_TYPE_NAMES)
             for i, name in enumerate(names)
         ]
     )
-    return flagged.agg(*sums).select(F.inline(rows))
+    return counts.select(F.inline(rows))
+
+
+def terminal_report(log: DataFrame, names: Sequence[str] = TERMINAL_TYPE_NAMES) -> DataFrame:
+    """Impressions and clicks per terminal type: always one row per type.
+
+    Computed as one global aggregation of conditional counts that is then
+    unfolded into rows, so a type without events still gets its row of
+    zeros, there is no skew on the four keys and no join.
+    """
+    return terminal_rows(terminal_counts(log, names), names)
 
 
 def merge_partial_metrics(

@@ -379,3 +379,8 @@ def advertiser_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     (within 5%)."""
     return agg.approx_distinct_devices(_log(spark, data_dir), "advertiser_id", "reach_est")
 
+
+
+# Impressions, clicks and distinct devices per day and area over all rows.
+AREA_ACTIVITY_SQL = f"""SELECT date, area_id, {_COUNTS_SQL}, CAST(count(DISTINCT device_id) AS BIGINT) AS user_count
+FROM ad_log GROUP BY date, area_id"""

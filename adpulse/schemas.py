@@ -63,6 +63,14 @@ AREA_INFO = _schema(("area_id", StringType()), ("area_name", StringType()), ("li
 # Lines of the daily area metrics and area user-count report files.
 REPORT_LINES = _schema(("src_file", StringType()), ("line_no", LongType()), ("value", StringType()))
 
+# The typed log table loaded from raw lines: file and line number, then the
+# nine fields.
+INGESTED_LOG = _schema(
+    ("log_file", StringType()),
+    ("line_no", LongType()),
+    *[(f.name, f.dataType) for f in AD_LOG.fields if f.name != "log_file"],
+)
+
 TABLE_SCHEMAS: dict[str, StructType] = {
     "ad_log": AD_LOG,
     "ad_log_lines": AD_LOG_LINES,

@@ -78,3 +78,21 @@ def parse_lookup_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.where(F.size(fields) >= 2).select(
         field(fields, 1).alias("area_id"), field(fields, 2).alias("area_name"), F.col("line_no")
     )
+
+
+def read_report_files(spark, paths, recursive: bool = True) -> DataFrame:
+    """Read area report files as rows ``(src_file, line_no, value)``.
+
+    Accepts plain report files and the folders written by
+    :func:`adpulse.plans.log_reports.write_area_report_files`, where each
+    report file is a folder ``day=<day>/file=<name>`` holding one part file;
+    for those, ``src_file`` is given back as ``<root>/<day>/<name>``, the
+    path the report file stands for.
+    """
+    from adpulse.sources.text import read_text_lines
+
+    lines = read_text_lines(spark, paths, recursive=recursive)
+    logical = F.regexp_replace(
+        F.regexp_replace(F.col("file"), r"/day=([^/]*)/file=([^/]*)/part-[^/]*$", "/$1/$2"), r"^file:", ""
+    )
+    return lines.select(logical.alias("src_file"), "line_no", "value")

@@ -57,3 +57,19 @@ def read_text_lines(
     numbered = tagged.join(blocks.select("file", "_block", "_first", "_before"), ["file", "_block"])
     line_no = F.col("_before") + (F.col("_pos") - F.col("_first")) + 1
     return numbered.select("file", line_no.cast("bigint").alias("line_no"), "value")
+
+
+def read_tsv(spark: SparkSession, paths: str | Sequence[str], schema) -> DataFrame:
+    """Read headerless TAB-separated text written by an earlier job, fields
+    by position into the columns of ``schema``; extra fields are ignored and
+    missing or unparsable fields are NULL. Floats read back exactly from
+    their shortest text."""
+    from adpulse.functions.fields import field, split_fields
+
+    lines = read_text_lines(spark, paths, number_lines=False)
+    fields = split_fields("value")
+    cols = []
+    for i, f in enumerate(schema.fields, start=1):
+        text = field(fields, i)
+        cols.append((text if f.dataType.typeName() == "string" else text.try_cast(f.dataType)).alias(f.name))
+    return lines.select(*cols)
