@@ -31,12 +31,15 @@ def file_day(log_file: Column | str = "log_file") -> Column:
 
 
 def _positional(x: Column, decimals: int) -> Column:
-    return F.format_string(f"%.{decimals}f", x.cast("double"))
+    text = F.format_string(f"%.{decimals}f", x.cast("double"))
+    return F.concat(text, F.lit(".0")) if decimals == 0 else text
 
 
 def _scientific(x: Column, decimals: int) -> Column:
     text = F.format_string(f"%.{decimals}e", x.cast("double"))
     mantissa = F.substring_index(text, "e", 1)
+    if decimals == 0:
+        mantissa = F.concat(mantissa, F.lit(".0"))
     exponent = F.substring_index(text, "e", -1).cast("int").cast("string")
     return F.concat(mantissa, F.lit("E"), exponent)
 
@@ -55,10 +58,10 @@ def float_text(value: Column | str) -> Column:
     # A float has at most 9 significant digits; below 0.01 positional text
     # needs two more decimals for the leading zeros.
     positional = F.coalesce(
-        *[F.when(_positional(x, k).cast("float") == x, _positional(x, k)) for k in range(1, 12)]
+        *[F.when(_positional(x, k).cast("float") == x, _positional(x, k)) for k in range(0, 12)]
     )
     scientific = F.coalesce(
-        *[F.when(_scientific(x, k).cast("float") == x, _scientific(x, k)) for k in range(1, 9)]
+        *[F.when(_scientific(x, k).cast("float") == x, _scientific(x, k)) for k in range(0, 9)]
     )
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
