@@ -83,16 +83,19 @@ def activity(log: DataFrame, by: str | Sequence[str]) -> DataFrame:
 
 
 def approx_distinct_devices(
-    log: DataFrame, by: str | Sequence[str], name: str, relative_error: float = 0.01
+    log: DataFrame, by: str | Sequence[str], name: str, lg_config_k: int = 14
 ) -> DataFrame:
-    """Estimated distinct devices per group, from a HyperLogLog++ sketch.
-
-    The sketch has a fixed size per group whatever the number of devices,
-    so it needs no shuffle of device ids. With the default 1% standard
-    error, estimates stay well within 5% of the exact count.
+    """Estimated distinct devices per group, from a HyperLogLog sketch.
+
+    Each group keeps a DataSketches HLL sketch: an exact list of hashed
+    devices while the group is small, a fixed array of ``2**lg_config_k``
+    registers once it is large (relative standard error about
+    ``1.04 / 2**(lg_config_k / 2)``, 0.8% at the default). Sketches are
+    merged across tasks, so no device ids are shuffled and a hot group costs
+    no more than any other. Estimates stay well within 5% of exact counts.
     """
-    est = F.approx_count_distinct("device_id", rsd=relative_error).cast("double")
-    return log.groupBy(*_keys(by)).agg(est.alias(name))
+    sketch = F.hll_sketch_agg("device_id", lg_config_k)
+    return log.groupBy(*_keys(by)).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
 def terminal_counts(log: DataFrame, names: Sequence[str] = TERMINAL_TYPE_NAMES) -> DataFrame:
