@@ -29,7 +29,7 @@ def split_fields(value: Column | str) -> Column:
     gives ``["a", "", "b"]``. Leading and inner empty fields are kept.
     """
     v = _col(value)
-    trimmed = F.regexp_replace(v, r"\t+\z", "")
+    trimmed = F.rtrim(v, F.lit("\t"))
     return (
         F.when(v == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))

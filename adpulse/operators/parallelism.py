@@ -1,0 +1,21 @@
+"""Making sure CPU-heavy row work uses every core."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least one partition per core before costly
+    per-row work such as splitting long texts.
+
+    A large input already has more partitions than the cluster has cores and
+    is returned unchanged. A small input that arrives in a few big pieces
+    (one Parquet row group, one unsplittable file) would otherwise be worked
+    through by a few tasks while the other cores wait; it is redistributed
+    round-robin, which moves the rows once and evenly.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.fields import split_fields
+from adpulse.operators.parallelism import spread
 
 # Characters that separate words in prose: space, TAB, CR and LF.
 WORD_SEPARATORS = "[ \t\r\n]+"
@@ -35,5 +36,6 @@ def word_count(docs: DataFrame, text: str = "text", separators: str = WORD_SEPAR
     """How often each word occurs, a word being a maximal run of characters
     other than the ``separators``. Words are exact text; NULL texts count
     nothing."""
-    words = docs.select(F.explode(F.split(F.col(text), separators, -1)).alias("word"))
+    texts = spread(docs.select(text))
+    words = texts.select(F.explode(F.split(F.col(text), separators, -1)).alias("word"))
     return words.where(F.col("word") != "").groupBy("word").agg(F.count(F.lit(1)).alias("count"))

@@ -211,26 +211,25 @@ def daily_metrics_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_metrics_lines(daily_metrics(spark, data_dir))
 
 
-# The shortest text of a 32-bit float ``r`` in the form Java programs print:
-# positional from 0.001 up to 10^7, else ``m.mmmE<exp>``; ``s`` is DuckDB's
-# shortest text of the same float.
-_FLOAT_TEXT_SQL = """CASE WHEN {r} = 0 THEN '0.0'
-  WHEN abs({r}) >= 0.001 AND abs({r}) < 10000000 THEN {s}
-  WHEN contains({s}, 'e') THEN
-    (CASE WHEN contains(split_part({s}, 'e', 1), '.') THEN split_part({s}, 'e', 1) ELSE split_part({s}, 'e', 1) || '.0' END)
-    || 'E' || CAST(CAST(split_part({s}, 'e', 2) AS INTEGER) AS VARCHAR)
-  WHEN abs({r}) < 0.001 THEN
-    substr(ltrim(split_part({s}, '.', 2), '0'), 1, 1) || '.'
-    || coalesce(nullif(substr(ltrim(split_part({s}, '.', 2), '0'), 2), ''), '0')
-    || 'E-' || CAST(length(split_part({s}, '.', 2)) - length(ltrim(split_part({s}, '.', 2), '0')) + 1 AS VARCHAR)
-  ELSE
-    substr(split_part({s}, '.', 1), 1, 1) || '.'
-    || coalesce(nullif(rtrim(substr(split_part({s}, '.', 1), 2) || split_part({s}, '.', 2), '0'), ''), '0')
-    || 'E' || CAST(length(split_part({s}, '.', 1)) - 1 AS VARCHAR)
-END"""
+# The shortest text of a 32-bit float ``{r}`` that reads back as the same
+# float, in the form Java programs print: positional from 0.001 up to 10^7,
+# else ``m.mmmE<exp>``. Candidates with 0 to 11 decimals are tried in order.
+_POSITIONAL_SQL = ", ".join(
+    f"CASE WHEN CAST(printf('%.{k}f', {{r}}) AS FLOAT) = {{r}} THEN printf('%.{k}f', {{r}}){' || \'.0\'' if k == 0 else ''} END"
+    for k in range(12)
+)
+_SCIENTIFIC_SQL = ", ".join(
+    f"CASE WHEN CAST(printf('%.{k}e', {{r}}) AS FLOAT) = {{r}} THEN "
+    f"split_part(printf('%.{k}e', {{r}}), 'e', 1){' || \'.0\'' if k == 0 else ''} || 'E' "
+    f"|| CAST(CAST(split_part(printf('%.{k}e', {{r}}), 'e', 2) AS INTEGER) AS VARCHAR) END"
+    for k in range(9)
+)
+_FLOAT_TEXT_SQL = f"""CASE WHEN {{r}} = 0 THEN '0.0'
+  WHEN abs({{r}}) >= 0.001 AND abs({{r}}) < 10000000 THEN coalesce({_POSITIONAL_SQL})
+  ELSE coalesce({_SCIENTIFIC_SQL}) END"""
 
 DAILY_METRICS_TSV_SQL = f"""SELECT concat_ws(chr(9), date, CAST(pv AS VARCHAR), CAST(click AS VARCHAR),
-       {_FLOAT_TEXT_SQL.format(r='click_rate', s='CAST(click_rate AS VARCHAR)')}) AS line
+       {_FLOAT_TEXT_SQL.format(r='click_rate')}) AS line
 FROM ({DAILY_METRICS_SQL})"""
 
 

@@ -54,6 +54,17 @@ def _typed_columns() -> list[Column]:
     return cols
 
 
+def _rows_where(checked: DataFrame, keep, columns: list) -> DataFrame:
+    """The ``columns`` of the rows of ``checked`` where ``keep`` holds.
+
+    The rows are produced by a generator rather than a filter: a filter on
+    ``reason`` would be pushed below the projection that splits the line and
+    re-split it for every field the check reads, while a generator reads the
+    fields split once per line.
+    """
+    return checked.select(F.inline(F.when(keep, F.array(F.struct(*columns)))))
+
+
 def parse_log_lines(
     lines: DataFrame,
     value: str = "value",
@@ -71,18 +82,16 @@ def parse_log_lines(
     :func:`malformed_lines` for the quarantine); ``"fail"`` fails the job on
     the first malformed line.
     """
+    if on_malformed not in ("drop", "fail"):
+        raise ValueError("on_malformed must be 'drop' or 'fail'")
     checked = check_lines(lines, value)
+    keep = F.col("reason").isNull()
     if on_malformed == "fail":
-        guard = F.when(
+        keep = F.when(
             F.col("reason").isNotNull(),
             F.raise_error(F.concat(F.lit("malformed log line: "), F.col("reason"))),
         ).otherwise(F.lit(True))
-        checked = checked.where(guard)
-    elif on_malformed == "drop":
-        checked = checked.where(F.col("reason").isNull())
-    else:
-        raise ValueError("on_malformed must be 'drop' or 'fail'")
-    return checked.select(*[F.col(c) for c in carry], *_typed_columns())
+    return _rows_where(checked, keep, [*[F.col(c) for c in carry], *_typed_columns()])
 
 
 def malformed_lines(
@@ -90,10 +99,9 @@ def malformed_lines(
 ) -> DataFrame:
     """The quarantine: every malformed line with its ``carry`` columns, the
     text as read and the reason."""
-    return (
-        check_lines(lines, value)
-        .where(F.col("reason").isNotNull())
-        .select(*[F.col(c) for c in carry], F.col(value), F.col("reason"))
+    checked = check_lines(lines, value)
+    return _rows_where(
+        checked, F.col("reason").isNotNull(), [*[F.col(c) for c in carry], F.col(value), F.col("reason")]
     )
 
 
