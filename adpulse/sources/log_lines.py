@@ -125,3 +125,18 @@ def advertiser_lines(
     fields = split_fields(value)
     keep = (F.size(fields) == n_fields) & (field(fields, ADVERTISER_POSITION) == F.lit(advertiser))
     return lines.where(keep)
+
+
+def read_log_files(spark, paths, file_day: str | None = None) -> DataFrame:
+    """Read daily log text files as ``(log_file, line_no, value)`` rows, the
+    form every line job takes.
+
+    ``paths`` are files or folders, searched recursively. With ``file_day``
+    only the files of that day (``ad_<day>.txt``) are listed and read, from
+    every host folder.
+    """
+    from adpulse.sources.text import read_text_lines
+
+    glob = f"ad_{file_day}.txt" if file_day else None
+    lines = read_text_lines(spark, paths, file_glob=glob, recursive=True)
+    return lines.select(F.col("file").alias("log_file"), "line_no", "value")

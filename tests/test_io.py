@@ -166,3 +166,36 @@ def test_document_word_count_output(spark, small_dir, scratch):
     out = os.path.join(scratch, "doc_words")
     documents.write_document_word_count(spark, small_dir, out)
     assert len(_text(out)) == documents.document_word_count(spark, small_dir).count()
+
+
+def test_raw_log_files_parse_like_the_line_table(spark, small_dir, scratch):
+    from adpulse.sources.log_lines import parse_log_lines, read_log_files
+
+    table = read_table(spark, small_dir, "ad_log_lines")
+    by_file = {}
+    for r in table.collect():
+        by_file.setdefault(r.log_file, {})[r.line_no] = r.value
+    root = os.path.join(scratch, "raw")
+    for name, lines in by_file.items():
+        path = root + name
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            f.write("".join(lines[i] + "\n" for i in sorted(lines)))
+    raw = read_log_files(spark, root)
+    strip = F.regexp_extract("log_file", r"(/logs/.*)$", 1).alias("log_file")
+    got = parse_log_lines(raw).withColumn("log_file", strip)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, parse_log_lines(table).collect()), key=str)
+    day = sorted(by_file)[0].rsplit("ad_", 1)[1][:8]
+    one_day = read_log_files(spark, root, file_day=day)
+    assert {r.log_file.rsplit("/", 1)[1] for r in one_day.select("log_file").distinct().collect()} == {f"ad_{day}.txt"}
+
+
+def test_command_line_run(spark, small_dir, scratch):
+    from adpulse import cli
+
+    assert "daily_ranking" in cli.jobs() and "write_area_ranking" not in cli.jobs()
+    out = os.path.join(scratch, "cli")
+    cli.run(spark, "area_ranking", small_dir, out, {"day": "20190105"}, "tsv")
+    assert len(_text(out)) == area_reports.area_ranking(spark, small_dir, day="20190105").count()
+    cli.run(spark, "pv_bucket_sort", small_dir, out + "_pq", {"n": "2"}, "parquet")
+    assert {r.bucket for r in spark.read.parquet(out + "_pq").collect()} <= {0, 1}
