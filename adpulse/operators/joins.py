@@ -10,14 +10,23 @@ from pyspark.sql import functions as F
 _HOW = ("full", "inner", "left", "right")
 
 
-def join_area_reports(
-    metrics: DataFrame,
-    users: DataFrame,
+_METRICS = "struct<date:string,pv:bigint,click:bigint>"
+_USERS = "struct<date:string,user_count:bigint>"
+
+
+def join_tagged_reports(
+    tagged: DataFrame,
     on: Sequence[str] = ("area_id",),
     how: str = "full",
+    source: str = "source",
 ) -> DataFrame:
-    """Join area metrics ``(date, area_id, pv, click)`` with area user counts
-    ``(date, area_id, user_count)`` into one row per key.
+    """Join area metrics with area user counts from one tagged table.
+
+    ``tagged`` has ``source`` (``metrics`` or ``users``), ``date``,
+    ``area_id``, ``pv``, ``click`` and ``user_count``, as produced by
+    :func:`adpulse.sources.reports.tag_report_lines`. Returns one row per
+    key: ``date``, the keys other than ``date``, ``pv``, ``click`` and
+    ``user_count``.
 
     A key repeated within one side keeps the line with the greatest
     ``(date, measures)`` in column order. ``how="full"`` keeps keys of
@@ -26,32 +35,26 @@ def join_area_reports(
     Unless ``date`` is a key, ``date`` comes from the user-count side and is
     NULL when a key has no user count.
 
-    Both sides are tagged and grouped together on the key, which is the
-    full outer join in one shuffle and one aggregation: no side is hashed
-    whole into memory and duplicate keys are resolved in the same pass.
+    Both sides are read in one pass and grouped together on the key: the
+    full outer join is one shuffle and one aggregation, no side is hashed
+    whole into memory, and duplicate keys are resolved in the same pass.
     """
     if how not in _HOW:
         raise ValueError(f"how must be one of {_HOW}")
     keys = list(on)
-    m_type = "struct<date:string,pv:bigint,click:bigint>"
-    u_type = "struct<date:string,user_count:bigint>"
-    m = metrics.select(
-        *keys,
-        F.struct("date", F.col("pv").cast("bigint").alias("pv"), F.col("click").cast("bigint").alias("click")).alias("_m"),
-        F.lit(None).cast(u_type).alias("_u"),
-    )
-    u = users.select(
-        *keys,
-        F.lit(None).cast(m_type).alias("_m"),
-        F.struct("date", F.col("user_count").cast("bigint").alias("user_count")).alias("_u"),
-    )
-    grouped = m.unionByName(u).groupBy(*keys).agg(F.max("_m").alias("_m"), F.max("_u").alias("_u"))
+    is_metrics = F.col(source) == F.lit("metrics")
+    is_users = F.col(source) == F.lit("users")
+    m = F.when(is_metrics, F.struct("date", F.col("pv").cast("bigint").alias("pv"), F.col("click").cast("bigint").alias("click")))
+    u = F.when(is_users, F.struct("date", F.col("user_count").cast("bigint").alias("user_count")))
+    grouped = tagged.groupBy(*keys).agg(F.max(m).alias("_m"), F.max(u).alias("_u"))
     if how == "inner":
         grouped = grouped.where(F.col("_m").isNotNull() & F.col("_u").isNotNull())
     elif how == "left":
         grouped = grouped.where(F.col("_m").isNotNull())
     elif how == "right":
         grouped = grouped.where(F.col("_u").isNotNull())
+    else:
+        grouped = grouped.where(F.col("_m").isNotNull() | F.col("_u").isNotNull())
     zero = F.lit(0).cast("bigint")
     date = F.col("date") if "date" in keys else F.col("_u.date").alias("date")
     return grouped.select(
@@ -63,6 +66,23 @@ def join_area_reports(
     )
 
 
+def join_area_reports(
+    metrics: DataFrame,
+    users: DataFrame,
+    on: Sequence[str] = ("area_id",),
+    how: str = "full",
+) -> DataFrame:
+    """Join area metrics ``(date, area_id, pv, click)`` with area user counts
+    ``(date, area_id, user_count)`` held in two DataFrames; see
+    :func:`join_tagged_reports` for the rules."""
+    zero = F.lit(0).cast("bigint")
+    cols = ["date", "area_id"]
+    tagged = metrics.select(*cols, "pv", "click", zero.alias("user_count"), F.lit("metrics").alias("source")).unionByName(
+        users.select(*cols, zero.alias("pv"), zero.alias("click"), "user_count", F.lit("users").alias("source"))
+    )
+    return join_tagged_reports(tagged, on, how)
+
+
 def name_areas(report: DataFrame, lookup: DataFrame, how: str = "left", keep_id: bool = False) -> DataFrame:
     """Put the area name of each row's ``area_id`` in its place.
 

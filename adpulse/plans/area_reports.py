@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.text import tsv_line
 from adpulse.operators import ordering as order
 from adpulse.operators import validation
-from adpulse.operators.joins import join_area_reports, name_areas
+from adpulse.operators.joins import join_tagged_reports, name_areas
 from adpulse.sinks.text import write_lines
 from adpulse.sources import reports
 from adpulse.sources.tables import read_table
@@ -100,7 +100,7 @@ FROM area_info GROUP BY area_id HAVING count(*) >= 2"""
 def joined_day(tagged: DataFrame, day: str, how: str = "full") -> DataFrame:
     """One day's area metrics joined with its user counts, keyed by area."""
     of_day = tagged.where(F.col("src_file").contains(f"/{day}/"))
-    return join_area_reports(reports.metrics_side(of_day), reports.users_side(of_day), ("area_id",), how)
+    return join_tagged_reports(of_day, ("area_id",), how)
 
 
 def area_report_join(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
@@ -129,10 +129,7 @@ AREA_REPORT_INNER_SQL = _JOINED_SQL + (
 
 def area_report_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """All days' area reports: one row per day and area of either file."""
-    tagged = _tagged(spark, data_dir)
-    return join_area_reports(
-        reports.metrics_side(tagged), reports.users_side(tagged), ("date", "area_id"), "full"
-    )
+    return join_tagged_reports(_tagged(spark, data_dir), ("date", "area_id"), "full")
 
 
 AREA_REPORT_BY_DAY_SQL = _TAGGED_SQL + """,
@@ -152,8 +149,7 @@ def area_report_join_reference_overwrite(spark: SparkSession, data_dir: str) ->
     With multi-day input this mixes days; :func:`area_report_by_day` is the
     per-day report. It stays available to reproduce reports made that way.
     """
-    tagged = _tagged(spark, data_dir)
-    return join_area_reports(reports.metrics_side(tagged), reports.users_side(tagged), ("area_id",), "full")
+    return join_tagged_reports(_tagged(spark, data_dir), ("area_id",), "full")
 
 
 def named_area_report(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:

@@ -403,6 +403,18 @@ def advertiser_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def area_report_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-day area report straight from the log: area metrics joined
+    with area user counts on day and area, as the area join would read them
+    from the report files the log produces."""
+    from adpulse.operators.joins import join_area_reports
+
+    log = _log(spark, data_dir)
+    return join_area_reports(agg.area_metrics(log), agg.area_user_count(log), ("date", "area_id"))
+
+
 # Impressions, clicks and distinct devices per day and area over all rows.
 AREA_ACTIVITY_SQL = f"""SELECT date, area_id, {_COUNTS_SQL}, CAST(count(DISTINCT device_id) AS BIGINT) AS user_count
 FROM ad_log GROUP BY date, area_id"""
+
+AREA_REPORT_FROM_LOG_SQL = AREA_ACTIVITY_SQL

@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 
 # Settings for large runs: adaptive execution re-plans joins and partition
 # counts from measured sizes, splits skewed join partitions and merges small
-# ones after a shuffle.
+# ones after a shuffle; streaming state lives in RocksDB rather than in
+# executor memory.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -19,6 +20,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

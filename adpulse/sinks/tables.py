@@ -15,9 +15,15 @@ from pyspark.sql import DataFrame
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write ``df`` to a Parquet table, replacing only the partitions it holds."""
+    """Write ``df`` to a Parquet table, replacing only the partitions it holds.
+
+    Rows are rebalanced on the partition columns first, so every partition
+    is written as a few large files rather than a small file per input task;
+    adaptive execution splits a partition that holds a large share of rows.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

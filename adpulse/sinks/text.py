@@ -57,6 +57,25 @@ def write_lines(
     out.select(value.alias("value")).write.mode(mode).text(path)
 
 
+def write_tsv(
+    df: DataFrame,
+    path: str,
+    columns: Sequence[str] | None = None,
+    null_text: str | Sequence[str] = "",
+    mode: str = "overwrite",
+) -> None:
+    """Write ``columns`` (all by default) as headerless TAB-separated lines.
+
+    NULLs are written as ``null_text``; a value holding a TAB or a line
+    break fails the job. ``mode`` is ``"overwrite"`` to replace earlier
+    output or ``"errorifexists"`` to refuse an existing path.
+    """
+    from adpulse.functions.text import tsv_line
+
+    cols = list(columns or df.columns)
+    write_lines(df.select(tsv_line(cols, null_text).alias("line")), path, mode=mode)
+
+
 def write_by_category(
     df: DataFrame,
     path: str,
@@ -68,14 +87,14 @@ def write_by_category(
     """Write lines into one folder per category, ``<path>/<by>=<value>/``.
 
     The category stays inside each line (render it into ``line``); the
-    folder name repeats it. Detail data is written without a shuffle, each
-    task adding a file to every category it holds, so a category with most
-    of the rows is still written by many tasks. ``one_file_per_category``
-    gathers each category into one file, which suits small reports.
+    folder name repeats it. Rows are rebalanced on the category before the
+    write, so each folder gets a few large files instead of one small file
+    per input task, while adaptive execution splits a category holding most
+    of the rows over many writers. ``one_file_per_category`` gathers each
+    category into one file, which suits small reports.
     """
     refuse_input_overlap(df, path)
     value = F.col(line) if isinstance(line, str) else line
     out = df.select(value.alias("value"), F.col(by))
-    if one_file_per_category:
-        out = out.repartition(by)
+    out = out.repartition(by) if one_file_per_category else out.hint("rebalance", by)
     out.write.mode(mode).partitionBy(by).text(path)

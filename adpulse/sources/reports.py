@@ -96,3 +96,11 @@ def read_report_files(spark, paths, recursive: bool = True) -> DataFrame:
         F.regexp_replace(F.col("file"), r"/day=([^/]*)/file=([^/]*)/part-[^/]*$", "/$1/$2"), r"^file:", ""
     )
     return lines.select(logical.alias("src_file"), "line_no", "value")
+
+
+def read_lookup_file(spark, path) -> DataFrame:
+    """Read an area lookup text file (``area_id TAB area_name`` per line) as
+    ``area_id, area_name, line_no``, ready for :func:`area_lookup`."""
+    from adpulse.sources.text import read_text_lines
+
+    return parse_lookup_lines(read_text_lines(spark, path))

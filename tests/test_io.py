@@ -199,3 +199,20 @@ def test_command_line_run(spark, small_dir, scratch):
     assert len(_text(out)) == area_reports.area_ranking(spark, small_dir, day="20190105").count()
     cli.run(spark, "pv_bucket_sort", small_dir, out + "_pq", {"n": "2"}, "parquet")
     assert {r.bucket for r in spark.read.parquet(out + "_pq").collect()} <= {0, 1}
+
+
+def test_lookup_file_and_tsv_writer(spark, scratch):
+    from adpulse.sinks.text import write_tsv
+    from adpulse.sources.reports import area_lookup, read_lookup_file
+
+    path = os.path.join(scratch, "area_info.txt")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("44\t广东\n11\told name\n31\t上海 \n50\t\n11\t北京\nshort\n")
+    lookup = {r.area_id: r.area_name for r in area_lookup(read_lookup_file(spark, path)).collect()}
+    assert lookup == {"44": "广东", "11": "北京", "31": "上海 "}
+    out = os.path.join(scratch, "tsv")
+    df = spark.createDataFrame([("a", None, 1)], "x string, y string, n bigint")
+    write_tsv(df, out, null_text=["", "null", ""])
+    assert _text(out) == ["a\tnull\t1"]
+    with pytest.raises(Exception):
+        write_tsv(df, out, mode="errorifexists")
