@@ -404,13 +404,14 @@ def advertiser_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_report_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-day area report straight from the log: area metrics joined
-    with area user counts on day and area, as the area join would read them
-    from the report files the log produces."""
-    from adpulse.operators.joins import join_area_reports
+    """The per-day area report straight from the log: what joining the area
+    metrics file with the area user-count file of each day gives, computed
+    in one pass over the log without writing either file.
 
-    log = _log(spark, data_dir)
-    return join_area_reports(agg.area_metrics(log), agg.area_user_count(log), ("date", "area_id"))
+    Every group of the log has a user count; a group whose events all lack a
+    view type has no metrics line and shows 0 impressions and clicks.
+    """
+    return agg.activity(_log(spark, data_dir), ("date", "area_id"))
 
 
 # Impressions, clicks and distinct devices per day and area over all rows.

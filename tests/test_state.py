@@ -85,3 +85,24 @@ def test_line_streams_write_each_line_once(spark, small_dir, scratch):
     assert _rows(kept) == _rows(log_lines.advertiser_lines(lines, "larkspur"))
     text = spark.read.text(f"{run}/detail/lines")
     assert text.count() == kept.count()
+
+
+def test_failed_batch_leaves_table_unchanged(spark, odd_dir, scratch):
+    log = read_table(spark, odd_dir, "ad_log")
+    table = os.path.join(scratch, "daily")
+    days = sorted(r[0] for r in log.select(file_day("log_file")).distinct().collect())
+    first = log.where(file_day("log_file") == days[0])
+    partials.apply_log_batch(first, table)
+    before = _rows(partials.read_daily_table(spark, table))
+    # A batch that fails while it is written, as a lost job would.
+    broken = log.where(file_day("log_file") == days[1]).withColumn(
+        "date", F.when(F.col("id") == F.col("id"), F.raise_error(F.lit("write interrupted"))).cast("string")
+    )
+    try:
+        partials.apply_log_batch(broken, table)
+    except Exception:
+        pass
+    assert _rows(partials.read_daily_table(spark, table)) == before
+    for day in days:
+        partials.apply_log_batch(log.where(file_day("log_file") == day), table)
+    assert _rows(partials.read_daily_table(spark, table)) == _rows(agg.daily_metrics(log))
