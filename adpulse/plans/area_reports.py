@@ -141,13 +141,15 @@ SELECT coalesce(m.date, u.date) AS date, coalesce(m.area_id, u.area_id) AS area_
 FROM m FULL OUTER JOIN u ON m.date = u.date AND m.area_id = u.area_id"""
 
 
-def area_report_join_reference_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All days' report files joined on the area code alone, as the original
-    area join does when given several days: one row per area, each side
-    keeping its greatest ``(date, measures)``, the day from the user side.
-
-    With multi-day input this mixes days; :func:`area_report_by_day` is the
-    per-day report. It stays available to reproduce reports made that way.
+def area_join_across_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All days' report files joined on the area code alone: one row per
+    area, each side keeping its greatest ``(date, measures)``, the day taken
+    from the user-count side.
+
+    Keyed by area only, a multi-day input collapses to one line per area per
+    side, so days mix; :func:`area_report_by_day` is the per-day report.
+    This form reproduces area reports that were built over several days'
+    files at once.
     """
     return join_tagged_reports(_tagged(spark, data_dir), ("area_id",), "full")
 
@@ -222,8 +224,9 @@ def write_area_ranking(spark: SparkSession, data_dir: str, out: str, day: str =
 
 
 def area_ranking_seven_columns(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """The day's area ranking in the original seven-column layout: each row
-    shows its impression group's top click count next to its own counts."""
+    """The day's area ranking in the seven-column layout ``date, area_name,
+    pv, group_max_click, user_count, pv, click``: each row shows its
+    impression group's top click count next to its own counts."""
     named = named_area_report(spark, data_dir, day)
     ranked = order.rank_areas(order.group_leader_click(named))
     return ranked.select("rank", "date", "area_name", "pv", "group_max_click", "user_count", "click")

@@ -70,3 +70,20 @@ def test_rank_matches_a_sort(spark, odd_dir):
     ranked = [tuple(r)[1:] for r in order.rank_areas(named).orderBy("rank").collect()]
     sorted_rows = [tuple(r) for r in order.sort_areas(named).collect()]
     assert ranked == sorted_rows
+
+
+def test_area_join_across_days_matches_brute_force(spark, odd_dir):
+    tagged = area_reports.tagged_report_scan(spark, odd_dir).collect()
+    metrics, users = {}, {}
+    for r in tagged:
+        if r.source == "metrics":
+            metrics[r.area_id] = max(metrics.get(r.area_id, (r.date, r.pv, r.click)), (r.date, r.pv, r.click))
+        else:
+            users[r.area_id] = max(users.get(r.area_id, (r.date, r.user_count)), (r.date, r.user_count))
+    expected = set()
+    for area in set(metrics) | set(users):
+        m = metrics.get(area, (None, 0, 0))
+        u = users.get(area, (None, 0))
+        expected.add((u[0], area, m[1], m[2], u[1]))
+    got = {tuple(r) for r in area_reports.area_join_across_days(spark, odd_dir).collect()}
+    assert got == expected
