@@ -216,3 +216,22 @@ def test_lookup_file_and_tsv_writer(spark, scratch):
     assert _text(out) == ["a\tnull\t1"]
     with pytest.raises(Exception):
         write_tsv(df, out, mode="errorifexists")
+
+
+def test_plain_report_files_feed_the_day_join(spark, small_dir, scratch):
+    table = read_table(spark, small_dir, "report_lines")
+    by_file = {}
+    for r in table.collect():
+        by_file.setdefault(r.src_file, {})[r.line_no] = r.value
+    root = os.path.join(scratch, "files")
+    for name, lines in by_file.items():
+        path = root + name
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write("".join(lines[i] + "\n" for i in sorted(lines)))
+    from_files = tag_report_lines(read_report_files(spark, root))
+    day = area_reports.DEFAULT_DAY
+    got = area_reports.joined_day(from_files, day)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        map(tuple, area_reports.area_report_join(spark, small_dir, day).collect()), key=str
+    )
