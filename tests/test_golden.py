@@ -179,3 +179,11 @@ def test_merge_partials_counts_each_partial_once(spark):
     )
     got = sorted(tuple(r) for r in agg.merge_partial_metrics(partials).collect())
     assert got == [("d0", 0, 4, 0.0), ("d1", 40, 8, pytest.approx(0.2))]
+
+
+def test_buckets_are_never_negative(spark):
+    report = spark.createDataFrame(
+        [("d", "a", -4, 1, 1), ("d", "b", -3, 1, 1), ("d", "c", 5, 0, 2)],
+        "date string, area_name string, pv bigint, click bigint, user_count bigint",
+    )
+    assert {(r.area_name, r.bucket) for r in order.bucket_layout(report, 3).collect()} == {("a", 2), ("b", 0), ("c", 2)}

@@ -20,10 +20,21 @@ def test_daily_metrics_reads_two_columns_and_aggregates_partially(spark, small_d
     df = log_reports.daily_metrics(spark, small_dir)
     plan = _plan(df)
     assert "ReadSchema: struct<view_type:int,date:string>" in plan
-    assert "partial_count" in df._jdf.queryExecution().executedPlan().toString() or plan.count("HashAggregate") >= 2
+    partial = plan.index("partial_count")
+    assert plan.index("Exchange hashpartitioning(date") < partial
     assert "IsNotNull(view_type)" in plan
 
 
+def test_distinct_devices_first_group_on_the_device(spark, small_dir):
+    plan = _plan(log_reports.area_user_count(spark, small_dir))
+    assert "Exchange hashpartitioning(date#" in plan and "device_id" in plan.split("Exchange")[2]
+
+
+def test_file_day_filter_reaches_the_scan(spark, small_dir):
+    plan = _plan(log_reports.daily_metrics_of_file_day(spark, small_dir))
+    assert "StringContains(log_file,ad_20190103)" in plan
+
+
 def test_lookup_join_is_broadcast(spark, small_dir):
     plan = _plan(area_reports.named_area_report(spark, small_dir))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
