@@ -13,46 +13,58 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adpulse.functions.sql import ident, text
+
+TAB = "\t"
+
 # A decimal integer with an optional sign and nothing else: no spaces, no
 # other digits than ASCII. "\z" anchors at the very end of the text.
 INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def split_fields_sql(value: str) -> str:
+    """SQL text of :func:`split_fields` for the SQL expression ``value``."""
+    trimmed = f"TRIM(TRAILING {text(TAB)} FROM {value})"
+    return (
+        f"CASE WHEN {value} = '' THEN array('') "
+        f"WHEN {trimmed} = '' THEN CAST(array() AS ARRAY<STRING>) "
+        f"ELSE split({trimmed}, {text(TAB)}, -1) END"
+    )
 
 
-def split_fields(value: Column | str) -> Column:
-    """Split a line at every TAB after removing trailing empty fields.
+def split_fields(value: str) -> Column:
+    """Split a line column at every TAB after removing trailing empty fields.
 
-    ``""`` gives ``[""]``, ``"\\t\\t"`` gives ``[]`` and ``"a\\t\\tb\\t"``
+    ``""`` gives ``[""]``, ``"\t\t"`` gives ``[]`` and ``"a\t\tb\t"``
     gives ``["a", "", "b"]``. Leading and inner empty fields are kept.
     """
-    v = _col(value)
-    trimmed = F.rtrim(v, F.lit("\t"))
-    return (
-        F.when(v == "", F.array(F.lit("")))
-        .when(trimmed == "", F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, "\t", -1))
-    )
+    return F.expr(split_fields_sql(ident(value)))
+
+
+def field_sql(fields: str, position: int) -> str:
+    """SQL text of the field at a 1-based position, NULL past the end."""
+    return f"get({fields}, {position - 1})"
 
 
 def field(fields: Column | str, position: int) -> Column:
     """Field at a 1-based position of a split line, NULL when the line is shorter."""
-    return F.get(_col(fields), position - 1)
+    return F.get(F.col(fields) if isinstance(fields, str) else fields, position - 1)
+
+
+def int_sql(value: str, sql_type: str = "INT") -> str:
+    """SQL text of :func:`parse_int32` (or a 64-bit parse with ``BIGINT``)."""
+    return f"CASE WHEN {value} RLIKE {text(INT_TEXT)} THEN try_cast({value} AS {sql_type}) END"
 
 
-def parse_int32(text: Column | str) -> Column:
-    """The 32-bit integer a field spells, or NULL when it is not one.
+def parse_int32(value: str) -> Column:
+    """The 32-bit integer a text column spells, or NULL when it is not one.
 
     Accepts an optional sign and leading zeros (``+1`` and ``01`` are 1);
     rejects surrounding spaces, letters and values outside the int range.
     """
-    t = _col(text)
-    return F.when(t.rlike(INT_TEXT), t.try_cast("int"))
+    return F.expr(int_sql(ident(value)))
 
 
-def parse_int64(text: Column | str) -> Column:
-    """The 64-bit integer a field spells, or NULL when it is not one."""
-    t = _col(text)
-    return F.when(t.rlike(INT_TEXT), t.try_cast("bigint"))
+def parse_int64(value: str) -> Column:
+    """The 64-bit integer a text column spells, or NULL when it is not one."""
+    return F.expr(int_sql(ident(value), "BIGINT"))

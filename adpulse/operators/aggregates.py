@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.metrics import click_rate, is_click, is_impression
+from adpulse.functions.sql import text
 from adpulse.functions.terminal import TERMINAL_TYPE_NAMES, terminal_type
 
 
@@ -104,25 +105,17 @@ def terminal_counts(log: DataFrame, names: Sequence[str] = TERMINAL_TYPE_NAMES)
     flagged = log.where(F.col("view_type").isNotNull()).withColumn("_type", terminal_type("terminal_id"))
     sums = []
     for i, name in enumerate(names):
-        of_type = F.col("_type") == F.lit(name)
-        sums.append(F.count_if(of_type & is_impression()).cast("bigint").alias(f"pv{i}"))
-        sums.append(F.count_if(of_type & is_click()).cast("bigint").alias(f"click{i}"))
-    return flagged.agg(*sums)
+        sums.append(f"CAST(count_if(_type = {text(name)} AND view_type = 1) AS BIGINT) AS pv{i}")
+        sums.append(f"CAST(count_if(_type = {text(name)} AND view_type = 2) AS BIGINT) AS click{i}")
+    return flagged.agg(*[F.expr(e) for e in sums])
 
 
 def terminal_rows(counts: DataFrame, names: Sequence[str] = TERMINAL_TYPE_NAMES) -> DataFrame:
     """Unfold the one-row :func:`terminal_counts` into one row per type."""
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("terminal_type"),
-                F.col(f"pv{i}").alias("pv"),
-                F.col(f"click{i}").alias("click"),
-            )
-            for i, name in enumerate(names)
-        ]
+    rows = ", ".join(
+        f"named_struct('terminal_type', {text(name)}, 'pv', pv{i}, 'click', click{i})" for i, name in enumerate(names)
     )
-    return counts.select(F.inline(rows))
+    return counts.selectExpr(f"inline(array({rows}))")
 
 
 def terminal_report(log: DataFrame, names: Sequence[str] = TERMINAL_TYPE_NAMES) -> DataFrame:

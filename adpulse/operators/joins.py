@@ -7,11 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HOW = ("full", "inner", "left", "right")
-
+from adpulse.functions.sql import ident
 
-_METRICS = "struct<date:string,pv:bigint,click:bigint>"
-_USERS = "struct<date:string,user_count:bigint>"
+_HOW = ("full", "inner", "left", "right")
 
 
 def join_tagged_reports(
@@ -42,27 +40,29 @@ def join_tagged_reports(
     if how not in _HOW:
         raise ValueError(f"how must be one of {_HOW}")
     keys = list(on)
-    is_metrics = F.col(source) == F.lit("metrics")
-    is_users = F.col(source) == F.lit("users")
-    m = F.when(is_metrics, F.struct("date", F.col("pv").cast("bigint").alias("pv"), F.col("click").cast("bigint").alias("click")))
-    u = F.when(is_users, F.struct("date", F.col("user_count").cast("bigint").alias("user_count")))
-    grouped = tagged.groupBy(*keys).agg(F.max(m).alias("_m"), F.max(u).alias("_u"))
-    if how == "inner":
-        grouped = grouped.where(F.col("_m").isNotNull() & F.col("_u").isNotNull())
-    elif how == "left":
-        grouped = grouped.where(F.col("_m").isNotNull())
-    elif how == "right":
-        grouped = grouped.where(F.col("_u").isNotNull())
-    else:
-        grouped = grouped.where(F.col("_m").isNotNull() | F.col("_u").isNotNull())
-    zero = F.lit(0).cast("bigint")
-    date = F.col("date") if "date" in keys else F.col("_u.date").alias("date")
-    return grouped.select(
+    src = ident(source)
+    metrics = (
+        f"max(CASE WHEN {src} = 'metrics' THEN named_struct('date', date, "
+        "'pv', CAST(pv AS BIGINT), 'click', CAST(click AS BIGINT)) END) AS _m"
+    )
+    users = (
+        f"max(CASE WHEN {src} = 'users' THEN named_struct('date', date, "
+        "'user_count', CAST(user_count AS BIGINT)) END) AS _u"
+    )
+    grouped = tagged.groupBy(*keys).agg(F.expr(metrics), F.expr(users))
+    present = {
+        "full": "_m IS NOT NULL OR _u IS NOT NULL",
+        "inner": "_m IS NOT NULL AND _u IS NOT NULL",
+        "left": "_m IS NOT NULL",
+        "right": "_u IS NOT NULL",
+    }[how]
+    date = "date" if "date" in keys else "_u.date AS date"
+    return grouped.where(F.expr(present)).selectExpr(
         date,
-        *[F.col(k) for k in keys if k != "date"],
-        F.coalesce(F.col("_m.pv"), zero).alias("pv"),
-        F.coalesce(F.col("_m.click"), zero).alias("click"),
-        F.coalesce(F.col("_u.user_count"), zero).alias("user_count"),
+        *[ident(k) for k in keys if k != "date"],
+        "coalesce(_m.pv, CAST(0 AS BIGINT)) AS pv",
+        "coalesce(_m.click, CAST(0 AS BIGINT)) AS click",
+        "coalesce(_u.user_count, CAST(0 AS BIGINT)) AS user_count",
     )
 
 

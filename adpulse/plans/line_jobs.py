@@ -173,8 +173,9 @@ def write_daily_ranking_from_lines(
     write_daily_metrics_from_lines(spark, data_dir, daily_out, quarantine)
     daily = read_tsv(spark, daily_out, DAILY_METRICS)
     ranked = order.rank_days(daily)
-    line = tsv_line(["date", "pv", "click", float_text("click_rate")])
-    write_lines(ranked.select("rank", line.alias("line")), ranking_out, order_by=["rank"], single_file=True)
+    rendered = ranked.withColumn("click_rate_text", float_text("click_rate"))
+    line = tsv_line(["date", "pv", "click", "click_rate_text"])
+    write_lines(rendered.select("rank", line.alias("line")), ranking_out, order_by=["rank"], single_file=True)
 
 
 def terminal_report_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -193,9 +193,8 @@ DAILY_METRICS_OF_FILE_DAY_SQL = f"""SELECT date, pv, click, {_RATE_SQL} AS click
 
 def daily_metrics_lines(daily: DataFrame) -> DataFrame:
     """Daily metrics as text lines ``date, pv, click, click_rate``."""
-    return daily.select(
-        tsv_line(["date", "pv", "click", float_text("click_rate")]).alias("line")
-    )
+    rendered = daily.withColumn("click_rate_text", float_text("click_rate"))
+    return rendered.select(tsv_line(["date", "pv", "click", "click_rate_text"]).alias("line"))
 
 
 def write_daily_metrics_of_file_day(

@@ -13,10 +13,11 @@ else is malformed and gets a reason:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.fields import field, parse_int32, split_fields
+from adpulse.functions.fields import field_sql, int_sql, split_fields, split_fields_sql
+from adpulse.functions.sql import ident, text
 from adpulse.schemas import LOG_FIELDS
 from adpulse.sources.text import read_text_lines
 
@@ -28,42 +29,48 @@ TOO_FEW_FIELDS = "too_few_fields"
 BAD_VIEW_TYPE = "bad_view_type"
 
 
-def malformed_reason(fields: Column) -> Column:
-    """Why a split log line is malformed, or NULL when it is valid."""
-    view_type = field(fields, VIEW_TYPE_POSITION)
+def malformed_reason_sql(fields: str) -> str:
+    """SQL text of the reason a split log line ``fields`` is malformed, NULL
+    when it is valid."""
+    view_type = field_sql(fields, VIEW_TYPE_POSITION)
     return (
-        F.when(fields.isNull() | (F.size(fields) < N_FIELDS), F.lit(TOO_FEW_FIELDS))
-        .when((view_type != "") & parse_int32(view_type).isNull(), F.lit(BAD_VIEW_TYPE))
+        f"CASE WHEN {fields} IS NULL OR size({fields}) < {N_FIELDS} THEN {text(TOO_FEW_FIELDS)} "
+        f"WHEN {view_type} <> '' AND ({int_sql(view_type)}) IS NULL THEN {text(BAD_VIEW_TYPE)} END"
     )
 
 
 def check_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_fields`` (the split line) and ``reason`` (NULL when valid)."""
     return lines.withColumn("_fields", split_fields(value)).withColumn(
-        "reason", malformed_reason(F.col("_fields"))
+        "reason", F.expr(malformed_reason_sql("_fields"))
     )
 
 
-def _typed_columns() -> list[Column]:
-    cols = []
+def _typed_fields_sql() -> list[str]:
+    parts = []
     for i, name in enumerate(LOG_FIELDS, start=1):
-        text = field("_fields", i)
+        f = field_sql("_fields", i)
         if name == "view_type":
-            cols.append(F.when(text != "", parse_int32(text)).cast("int").alias(name))
-        else:
-            cols.append(text.alias(name))
-    return cols
+            f = f"CAST(CASE WHEN {f} <> '' THEN {int_sql(f)} END AS INT)"
+        parts.append(f"{text(name)}, {f}")
+    return parts
 
 
-def _rows_where(checked: DataFrame, keep, columns: list) -> DataFrame:
-    """The ``columns`` of the rows of ``checked`` where ``keep`` holds.
+def _rows_where(checked: DataFrame, keep: str, fields: list[str]) -> DataFrame:
+    """The rows of ``checked`` where the SQL condition ``keep`` holds, with
+    ``fields`` (pairs of name and SQL text) as columns.
 
     The rows are produced by a generator rather than a filter: a filter on
     ``reason`` would be pushed below the projection that splits the line and
     re-split it for every field the check reads, while a generator reads the
     fields split once per line.
     """
-    return checked.select(F.inline(F.when(keep, F.array(F.struct(*columns)))))
+    row = f"named_struct({', '.join(fields)})"
+    return checked.selectExpr(f"inline(CASE WHEN {keep} THEN array({row}) END)")
+
+
+def _carried(carry: tuple[str, ...]) -> list[str]:
+    return [f"{text(c)}, {ident(c)}" for c in carry]
 
 
 def parse_log_lines(
@@ -85,14 +92,10 @@ def parse_log_lines(
     """
     if on_malformed not in ("drop", "fail"):
         raise ValueError("on_malformed must be 'drop' or 'fail'")
-    checked = check_lines(lines, value)
-    keep = F.col("reason").isNull()
+    keep = "reason IS NULL"
     if on_malformed == "fail":
-        keep = F.when(
-            F.col("reason").isNotNull(),
-            F.raise_error(F.concat(F.lit("malformed log line: "), F.col("reason"))),
-        ).otherwise(F.lit(True))
-    return _rows_where(checked, keep, [*[F.col(c) for c in carry], *_typed_columns()])
+        keep = f"CASE WHEN reason IS NOT NULL THEN raise_error(concat({text('malformed log line: ')}, reason)) ELSE true END"
+    return _rows_where(check_lines(lines, value), keep, _carried(carry) + _typed_fields_sql())
 
 
 def malformed_lines(
@@ -100,10 +103,8 @@ def malformed_lines(
 ) -> DataFrame:
     """The quarantine: every malformed line with its ``carry`` columns, the
     text as read and the reason."""
-    checked = check_lines(lines, value)
-    return _rows_where(
-        checked, F.col("reason").isNotNull(), [*[F.col(c) for c in carry], F.col(value), F.col("reason")]
-    )
+    fields = _carried(carry) + [f"{text(value)}, {ident(value)}", "'reason', reason"]
+    return _rows_where(check_lines(lines, value), "reason IS NOT NULL", fields)
 
 
 def lines_with_fields(lines: DataFrame, n_fields: int = N_FIELDS, value: str = "value") -> DataFrame:
@@ -112,7 +113,7 @@ def lines_with_fields(lines: DataFrame, n_fields: int = N_FIELDS, value: str = "
     Field contents are not checked: a line with two trailing TABs after nine
     fields is kept, a line whose last field is empty is not.
     """
-    return lines.where(F.size(split_fields(value)) == n_fields)
+    return lines.where(F.expr(f"size({split_fields_sql(ident(value))}) = {n_fields}"))
 
 
 def advertiser_lines(
@@ -123,9 +124,9 @@ def advertiser_lines(
     Case, spaces and Unicode matter and nothing is trimmed. Lines are kept
     verbatim, trailing TABs included; repeated lines stay.
     """
-    fields = split_fields(value)
-    keep = (F.size(fields) == n_fields) & (field(fields, ADVERTISER_POSITION) == F.lit(advertiser))
-    return lines.where(keep)
+    split = split_fields_sql(ident(value))
+    keep = f"size({split}) = {n_fields} AND {field_sql(split, ADVERTISER_POSITION)} = {text(advertiser)}"
+    return lines.where(F.expr(keep))
 
 
 def read_log_files(spark, paths, file_day: str | None = None) -> DataFrame:

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.fields import field, parse_int64, split_fields
-from adpulse.functions.text import base_name
+from adpulse.functions.fields import field, field_sql, int_sql, split_fields
+from adpulse.functions.sql import ident, text
 from adpulse.sources.text import read_text_lines
 
 USER_COUNT_PREFIX = "sum_user_count"
@@ -35,17 +35,20 @@ def tag_report_lines(
     ``user_count``. Measures a line's kind does not have are 0; fields beyond
     those of its kind are ignored. One row per input line.
     """
-    fields = F.split(F.col(value), "\t", -1)
-    is_users = base_name(file_col).startswith(user_prefix)
-    zero = F.lit(0).cast("bigint")
-    return lines.select(
-        *[F.col(c) for c in carry],
-        F.when(is_users, F.lit(USERS)).otherwise(F.lit(METRICS)).alias("source"),
-        field(fields, 1).alias("date"),
-        field(fields, 2).alias("area_id"),
-        F.when(is_users, zero).otherwise(parse_int64(field(fields, 3))).alias("pv"),
-        F.when(is_users, zero).otherwise(parse_int64(field(fields, 4))).alias("click"),
-        F.when(is_users, parse_int64(field(fields, 3))).otherwise(zero).alias("user_count"),
+    fields = f"split({ident(value)}, {text(chr(9))}, -1)"
+    is_users = f"startswith(substring_index({ident(file_col)}, '/', -1), {text(user_prefix)})"
+
+    def measure(position: int) -> str:
+        return int_sql(field_sql(fields, position), "BIGINT")
+
+    return lines.selectExpr(
+        *[ident(c) for c in carry],
+        f"CASE WHEN {is_users} THEN {text(USERS)} ELSE {text(METRICS)} END AS source",
+        f"{field_sql(fields, 1)} AS date",
+        f"{field_sql(fields, 2)} AS area_id",
+        f"CASE WHEN {is_users} THEN CAST(0 AS BIGINT) ELSE {measure(3)} END AS pv",
+        f"CASE WHEN {is_users} THEN CAST(0 AS BIGINT) ELSE {measure(4)} END AS click",
+        f"CASE WHEN {is_users} THEN {measure(3)} ELSE CAST(0 AS BIGINT) END AS user_count",
     )
 
 

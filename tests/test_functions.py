@@ -30,9 +30,8 @@ def test_parse_int32_is_strict(spark):
 
 def test_click_rate_is_float_of_sums(spark):
     rows = [(1025, 475), (0, 3), (1, 2), (3, 1), (0, 0)]
-    df = spark.createDataFrame(rows, "pv bigint, click bigint").select(
-        click_rate("click", "pv").alias("r"), float_text(click_rate("click", "pv")).alias("t")
-    )
+    df = spark.createDataFrame(rows, "pv bigint, click bigint").select(click_rate("click", "pv").alias("r"))
+    df = df.select("r", float_text("r").alias("t"))
     assert df.schema["r"].dataType.typeName() == "float"
     assert [r.t for r in df.collect()] == ["0.46341464", "0.0", "2.0", "0.33333334", "0.0"]
 
