@@ -9,17 +9,23 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings for large runs: adaptive execution re-plans joins and partition
+# Settings for every run: adaptive execution re-plans joins and partition
 # counts from measured sizes, splits skewed join partitions and merges small
-# ones after a shuffle; streaming state lives in RocksDB rather than in
-# executor memory.
+# ones after a shuffle; partitioned writes replace only the partitions they
+# produce. Distinct-count sketches (at most 16 KB each) stay in a hash map
+# for up to 4096 groups per task, at most 64 MB, before the aggregation falls
+# back to sorting.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
-    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+}
+
+# For streams whose state is large (the distinct devices of the area
+# stream): keep state in RocksDB on local disk instead of executor memory.
+LARGE_STATE_CONF: dict[str, str] = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
