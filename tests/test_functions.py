@@ -83,3 +83,36 @@ def test_tsv_line_nulls_and_check(spark):
     bad = spark.createDataFrame([("a\tb",)], "x string").select(tsv_line(["x"]).alias("l"))
     with pytest.raises(Exception):
         bad.collect()
+
+
+def _java_split(line: str) -> list[str]:
+    if line == "":
+        return [""]
+    parts = line.split("\t")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def _java_int(text: str):
+    import re
+
+    if not re.fullmatch(r"[+-]?[0-9]+", text):
+        return None
+    value = int(text)
+    return value if -(2**31) <= value < 2**31 else None
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.text(alphabet=["a", "\t", " ", "b", "é"], max_size=12), min_size=30, max_size=60))
+def test_split_matches_java_split(spark, lines):
+    got = _one(spark, split_fields("v"), [(v,) for v in lines], "v string")
+    assert got == [_java_split(v) for v in lines]
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.text(alphabet=["0", "1", "9", "+", "-", " ", "x"], max_size=12), min_size=30, max_size=60))
+def test_parse_int32_matches_java(spark, texts):
+    texts += ["2147483647", "2147483648", "-2147483648", "-2147483649", "0000000000001"]
+    got = _one(spark, parse_int32("v"), [(v,) for v in texts], "v string")
+    assert got == [_java_int(v) for v in texts]

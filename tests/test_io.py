@@ -235,3 +235,12 @@ def test_plain_report_files_feed_the_day_join(spark, small_dir, scratch):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(
         map(tuple, area_reports.area_report_join(spark, small_dir, day).collect()), key=str
     )
+
+
+def test_command_line_lists_jobs(capsys):
+    from adpulse import cli
+
+    assert cli.main(["list"]) == 0
+    listed = capsys.readouterr().out.splitlines()
+    assert any(line.startswith("daily_ranking: ") for line in listed)
+    assert len(listed) == len(cli.jobs())
