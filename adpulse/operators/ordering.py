@@ -39,6 +39,42 @@ def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> Dat
     return df.select(position, *df.columns)
 
 
+# monotonically_increasing_id() keeps the partition index above this bit.
+_ROW_BITS = 33
+
+
+def rank_rows_distributed(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Add the 1-based position of each row in ``order`` without gathering
+    the rows into one task, for inputs too large for :func:`rank_rows`.
+
+    Rows are range-partitioned and sorted on the order, then written once to
+    the session's reliable checkpoint folder so every later read sees the
+    same partitions. Each partition counts its rows (one row per partition),
+    a running sum of those counts gives every partition its first position,
+    and that small table, bounded by the number of partitions, is broadcast
+    back. Rows equal in every order column get consecutive positions.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise ValueError("set spark.checkpoint.dir to a shared folder to rank large inputs")
+        spark.sparkContext.setCheckpointDir(root)
+    ordered = df.orderBy(*order).checkpoint(eager=True)
+    tagged = ordered.withColumn("_pos", F.monotonically_increasing_id()).withColumns(
+        {
+            "_part": F.shiftright("_pos", _ROW_BITS),
+            "_local": F.col("_pos").bitwiseAND((1 << _ROW_BITS) - 1),
+        }
+    )
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    ranked = tagged.join(F.broadcast(offsets), "_part")
+    position = (F.col("_offset") + F.col("_local") + 1).cast("bigint").alias(name)
+    return ranked.select(position, *df.columns)
+
+
 def sort_days(daily: DataFrame) -> DataFrame:
     """Days ordered by impressions descending, then day ascending."""
     return daily.orderBy(*day_order())

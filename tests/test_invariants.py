@@ -87,3 +87,21 @@ def test_area_join_across_days_matches_brute_force(spark, odd_dir):
         expected.add((u[0], area, m[1], m[2], u[1]))
     got = {tuple(r) for r in area_reports.area_join_across_days(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_distributed_rank_equals_window_rank(spark, odd_dir):
+    log = read_table(spark, odd_dir, "ad_log")
+    keys = (F.col("date").desc(), F.col("id").asc(), F.col("device_id").asc(), F.col("log_file").asc(), F.col("area_id").asc())
+    rows = log.select("date", "id", "device_id", "log_file", "area_id").distinct().repartition(8)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "6")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        distributed = order.rank_rows_distributed(rows, keys)
+        assert distributed.rdd.getNumPartitions() > 1
+        got = {tuple(r)[1:]: r[0] for r in distributed.collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    expected = {tuple(r)[1:]: r[0] for r in order.rank_rows(rows, keys).collect()}
+    assert got == expected
