@@ -21,9 +21,13 @@ from adpulse.sinks.text import write_by_category, write_lines
 from adpulse.sources.reports import area_lookup as lookup_of
 from adpulse.sources.tables import read_table
 
-# Advertiser used when a job is run without one: the busiest advertiser of
-# the example week.
+# Parameters used when a job is run without them: the busiest advertiser of
+# the example week, the middle days of that week as a date range, and two of
+# its file days.
 DEFAULT_ADVERTISER = "larkspur"
+DEFAULT_RANGE = ("20190102", "20190104")
+DEFAULT_METRICS_FILE_DAY = "20190103"
+DEFAULT_TERMINAL_FILE_DAY = "20190107"
 
 # Shared SQL fragments for the DuckDB statements below.
 _TERMINAL_TYPE_SQL = """CASE WHEN terminal_id IN ('1.1', '1.2', '2.1', '2.2', '4.1') THEN 'Mobile'
@@ -66,7 +70,7 @@ TERMINAL_CLASSIFICATION_SQL = f"SELECT *, {_TERMINAL_TYPE_SQL} AS terminal_type
 
 
 def log_date_range(
-    spark: SparkSession, data_dir: str, start: str | None = "20190102", end: str | None = "20190104"
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_RANGE[0], end: str | None = DEFAULT_RANGE[1]
 ) -> DataFrame:
     """Log rows of the event days from ``start`` to ``end``, inclusive."""
     return flt.date_range(_log(spark, data_dir), start, end)
@@ -177,7 +181,9 @@ def daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_ACTIVE_DEVICES_SQL = "SELECT date, CAST(count(DISTINCT device_id) AS BIGINT) AS devices FROM ad_log GROUP BY date"
 
 
-def daily_metrics_of_file_day(spark: SparkSession, data_dir: str, file_day: str = "20190103") -> DataFrame:
+def daily_metrics_of_file_day(
+    spark: SparkSession, data_dir: str, file_day: str = DEFAULT_METRICS_FILE_DAY
+) -> DataFrame:
     """Daily metrics over the log files of one file day, from every host.
 
     Late rows in those files count under their own earlier days; rows of
@@ -198,7 +204,7 @@ def daily_metrics_lines(daily: DataFrame) -> DataFrame:
 
 
 def write_daily_metrics_of_file_day(
-    spark: SparkSession, data_dir: str, out: str, file_day: str = "20190103"
+    spark: SparkSession, data_dir: str, out: str, file_day: str = DEFAULT_METRICS_FILE_DAY
 ) -> None:
     """Write the daily metrics of one file day as one TAB-separated line per day."""
     write_lines(daily_metrics_lines(daily_metrics_of_file_day(spark, data_dir, file_day)), out)
@@ -238,7 +244,9 @@ def write_daily_metrics_tsv(spark: SparkSession, data_dir: str, out: str) -> Non
     write_lines(daily_metrics_tsv(spark, data_dir), out, mode="overwrite")
 
 
-def terminal_report_of_file_day(spark: SparkSession, data_dir: str, file_day: str = "20190107") -> DataFrame:
+def terminal_report_of_file_day(
+    spark: SparkSession, data_dir: str, file_day: str = DEFAULT_TERMINAL_FILE_DAY
+) -> DataFrame:
     """Impressions and clicks per terminal type over the log files of one
     file day, whatever the event days of their rows; always four rows."""
     return agg.terminal_report(flt.file_day_rows(_log(spark, data_dir), file_day))
@@ -256,7 +264,7 @@ def terminal_report_lines(report: DataFrame) -> DataFrame:
 
 
 def write_terminal_report_of_file_day(
-    spark: SparkSession, data_dir: str, out: str, file_day: str = "20190107"
+    spark: SparkSession, data_dir: str, out: str, file_day: str = DEFAULT_TERMINAL_FILE_DAY
 ) -> None:
     """Write the terminal report of one file day, one file per terminal type."""
     lines = terminal_report_lines(terminal_report_of_file_day(spark, data_dir, file_day))
