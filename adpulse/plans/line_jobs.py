@@ -16,7 +16,14 @@ from adpulse.operators import aggregates as agg
 from adpulse.operators import ordering as order
 from adpulse.operators import validation
 from adpulse.operators.words import token_count
-from adpulse.plans.log_reports import DEFAULT_ADVERTISER, daily_metrics_lines, terminal_report_lines
+from adpulse.plans.log_reports import (
+    _AREA_REPORT_FILES_SQL,
+    DEFAULT_ADVERTISER,
+    area_report_file_lines,
+    daily_metrics_lines,
+    terminal_report_lines,
+    write_report_file_lines,
+)
 from adpulse.schemas import DAILY_METRICS, INGESTED_LOG, LOG_FIELDS
 from adpulse.sinks.tables import replace_partitions
 from adpulse.sinks.text import write_by_category, write_lines
@@ -204,6 +211,27 @@ def write_terminal_report_files(spark: SparkSession, data_dir: str, out: str, qu
     log_lines.malformed_lines(lines).write.mode("overwrite").parquet(quarantine)
 
 
+def area_report_files_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the per-day area metrics and area user-count report
+    files built from valid raw log lines, so the area join can run from raw
+    logs end to end; malformed lines are left out."""
+    return area_report_file_lines(_parsed(spark, data_dir))
+
+
+AREA_REPORT_FILES_FROM_LINES_SQL = _CHECKED_LINES_SQL + "\n" + _AREA_REPORT_FILES_SQL.format(
+    counts=_COUNTS_SQL, log="parsed"
+).replace("WITH g AS (", ", g AS (", 1)
+
+
+def write_area_report_files_from_lines(spark: SparkSession, data_dir: str, out: str, quarantine: str) -> None:
+    """Write the area report files of the valid raw lines (see
+    :func:`adpulse.plans.log_reports.write_report_file_lines`) and the
+    malformed lines to ``quarantine``."""
+    lines = _lines(spark, data_dir)
+    write_report_file_lines(area_report_file_lines(log_lines.parse_log_lines(lines)), out)
+    log_lines.malformed_lines(lines).write.mode("overwrite").parquet(quarantine)
+
+
 def log_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each TAB-separated token occurs across raw log lines."""
     return token_count(_lines(spark, data_dir))

@@ -271,15 +271,15 @@ def write_terminal_report_of_file_day(
     write_by_category(lines, out, "terminal_type", one_file_per_category=True)
 
 
-def area_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the per-day area metrics and area user-count report files.
+def area_report_file_lines(log: DataFrame) -> DataFrame:
+    """The lines of the per-day area metrics and area user-count report
+    files of a parsed log.
 
     ``file`` is the base name, ``sum_group_by_area_<date>.txt`` for metrics
     (groups with at least one event with a view type) and
     ``sum_user_count_by_area_<date>.txt`` for distinct devices (every
     group). Both files come from one aggregation over the log.
     """
-    log = _log(spark, data_dir)
     groups = log.groupBy("date", "area_id").agg(
         F.count_if(F.col("view_type").isNotNull()).alias("typed"),
         agg.impressions(),
@@ -298,10 +298,17 @@ def area_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select(F.inline(both))
 
 
-AREA_REPORT_FILES_SQL = f"""WITH g AS (
-  SELECT date, area_id, count_if(view_type IS NOT NULL) AS typed, {_COUNTS_SQL},
+def area_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the per-day area metrics and area user-count report files
+    built from the parsed log; see :func:`area_report_file_lines`."""
+    return area_report_file_lines(_log(spark, data_dir))
+
+
+# The report file lines of a parsed log table ``{log}``, in SQL.
+_AREA_REPORT_FILES_SQL = """WITH g AS (
+  SELECT date, area_id, count_if(view_type IS NOT NULL) AS typed, {counts},
          CAST(count(DISTINCT device_id) AS BIGINT) AS user_count
-  FROM ad_log GROUP BY date, area_id)
+  FROM {log} GROUP BY date, area_id)
 SELECT 'sum_group_by_area_' || date || '.txt' AS file,
        concat_ws(chr(9), date, area_id, CAST(pv AS VARCHAR), CAST(click AS VARCHAR)) AS line
 FROM g WHERE typed > 0
@@ -309,16 +316,23 @@ UNION ALL
 SELECT 'sum_user_count_by_area_' || date || '.txt' AS file,
        concat_ws(chr(9), date, area_id, CAST(user_count AS VARCHAR)) AS line
 FROM g"""
+AREA_REPORT_FILES_SQL = _AREA_REPORT_FILES_SQL.format(counts=_COUNTS_SQL, log="ad_log")
 
 
 def write_area_report_files(spark: SparkSession, data_dir: str, out: str) -> None:
-    """Write the area report files under ``<out>/<date>/<file>``: one metrics
-    and one user-count file per day, read back by
-    :func:`adpulse.sources.reports.read_report_files`.
+    """Write the area report files of the log under ``<out>/<date>/<file>``;
+    see :func:`write_report_file_lines`."""
+    write_report_file_lines(area_report_files(spark, data_dir), out)
+
+
+def write_report_file_lines(lines: DataFrame, out: str) -> None:
+    """Write ``(file, line)`` rows as area report files under
+    ``<out>/<date>/<file>``: one metrics and one user-count file per day,
+    read back by :func:`adpulse.sources.reports.read_report_files`.
 
     Each file is a folder holding one part file, as Spark writes files.
     """
-    files = area_report_files(spark, data_dir).withColumn(
+    files = lines.withColumn(
         "day", F.regexp_extract("file", r"_([^_]*)\.txt$", 1)
     )
     out_files = files.repartition("day", "file").sortWithinPartitions("file", "line")

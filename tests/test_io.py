@@ -244,3 +244,12 @@ def test_command_line_lists_jobs(capsys):
     listed = capsys.readouterr().out.splitlines()
     assert any(line.startswith("daily_ranking: ") for line in listed)
     assert len(listed) == len(cli.jobs())
+
+
+def test_report_files_from_raw_lines(spark, small_dir, scratch):
+    out, quarantine = os.path.join(scratch, "reports"), os.path.join(scratch, "bad")
+    line_jobs.write_area_report_files_from_lines(spark, small_dir, out, quarantine)
+    tagged = tag_report_lines(read_report_files(spark, out))
+    expected = line_jobs.area_report_files_from_lines(spark, small_dir)
+    assert tagged.count() == expected.count()
+    assert spark.read.parquet(quarantine).count() == line_jobs.malformed_line_report(spark, small_dir).agg(F.sum("lines")).first()[0]
