@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.functions.text import tsv_line
+from adpulse.functions.text import float_text, tsv_line
 from adpulse.plans import area_reports, documents, line_jobs, log_reports, partials
 from adpulse.session import build_session
 from adpulse.sinks.text import refuse_input_overlap, write_lines
@@ -54,7 +54,9 @@ def run(spark: SparkSession, job: str, data_dir: str, out: str, params: dict[str
     kwargs = {k: _convert(fn, k, v) for k, v in params.items()}
     result = fn(spark, data_dir, **kwargs)
     if fmt == "tsv":
-        write_lines(result.select(tsv_line(result.columns).alias("line")), out)
+        floats = [f.name for f in result.schema.fields if f.dataType.typeName() == "float"]
+        rendered = result.withColumns({c: float_text(c) for c in floats}) if floats else result
+        write_lines(rendered.select(tsv_line(result.columns).alias("line")), out)
     else:
         refuse_input_overlap(result, out)
         result.write.mode("overwrite").parquet(out)
