@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.metrics import click_rate, is_click, is_impression
-from adpulse.functions.sql import text
+from adpulse.functions.sql import ident, text
 from adpulse.functions.terminal import TERMINAL_TYPE_NAMES, terminal_type
 
 
@@ -99,23 +99,29 @@ def approx_distinct_devices(
     return log.groupBy(*_keys(by)).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
-def terminal_counts(log: DataFrame, names: Sequence[str] = TERMINAL_TYPE_NAMES) -> DataFrame:
-    """One row of conditional counts, ``pv<i>`` and ``click<i>`` for the
-    ``i``-th terminal type, over events that have a view type."""
+def terminal_counts(
+    log: DataFrame, names: Sequence[str] = TERMINAL_TYPE_NAMES, by: Sequence[str] = ()
+) -> DataFrame:
+    """Conditional counts ``pv<i>`` and ``click<i>`` for the ``i``-th
+    terminal type over events that have a view type: one row, or one row per
+    ``by`` group."""
     flagged = log.where(F.col("view_type").isNotNull()).withColumn("_type", terminal_type("terminal_id"))
     sums = []
     for i, name in enumerate(names):
         sums.append(f"CAST(count_if(_type = {text(name)} AND view_type = 1) AS BIGINT) AS pv{i}")
         sums.append(f"CAST(count_if(_type = {text(name)} AND view_type = 2) AS BIGINT) AS click{i}")
-    return flagged.agg(*[F.expr(e) for e in sums])
+    exprs = [F.expr(e) for e in sums]
+    return flagged.groupBy(*by).agg(*exprs) if by else flagged.agg(*exprs)
 
 
-def terminal_rows(counts: DataFrame, names: Sequence[str] = TERMINAL_TYPE_NAMES) -> DataFrame:
-    """Unfold the one-row :func:`terminal_counts` into one row per type."""
+def terminal_rows(
+    counts: DataFrame, names: Sequence[str] = TERMINAL_TYPE_NAMES, by: Sequence[str] = ()
+) -> DataFrame:
+    """Unfold :func:`terminal_counts` into one row per type (per ``by`` group)."""
     rows = ", ".join(
         f"named_struct('terminal_type', {text(name)}, 'pv', pv{i}, 'click', click{i})" for i, name in enumerate(names)
     )
-    return counts.selectExpr(f"inline(array({rows}))")
+    return counts.selectExpr(*[ident(c) for c in by], f"inline(array({rows}))")
 
 
 def terminal_report(log: DataFrame, names: Sequence[str] = TERMINAL_TYPE_NAMES) -> DataFrame:

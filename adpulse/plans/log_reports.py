@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions.text import float_text, tsv_line
+from adpulse.functions.text import file_day, float_text, tsv_line
 from adpulse.operators import aggregates as agg
 from adpulse.operators import filters as flt
 from adpulse.operators import ordering as order
@@ -257,6 +257,36 @@ TERMINAL_REPORT_OF_FILE_DAY_SQL = _TERMINAL_REPORT_SQL.format(
 )
 
 
+def terminal_report_by_file_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terminal report of every file day: four rows per day of log
+    files, zeros for a type without events, as running the one-day report
+    on each day's files gives; computed in one pass over the log."""
+    log = _log(spark, data_dir).withColumn("file_day", file_day("log_file"))
+    return agg.terminal_rows(agg.terminal_counts(log, by=["file_day"]), by=["file_day"])
+
+
+TERMINAL_REPORT_BY_FILE_DAY_SQL = f"""WITH t(terminal_type) AS (VALUES ('Mobile'), ('PC'), ('WeChat'), ('Other')),
+ days AS (SELECT DISTINCT {_FILE_DAY_SQL} AS file_day FROM ad_log WHERE view_type IS NOT NULL),
+ s AS (SELECT {_FILE_DAY_SQL} AS file_day, {_TERMINAL_TYPE_SQL} AS terminal_type, {_COUNTS_SQL}
+       FROM ad_log WHERE view_type IS NOT NULL GROUP BY 1, 2)
+SELECT days.file_day, t.terminal_type, coalesce(s.pv, 0) AS pv, coalesce(s.click, 0) AS click
+FROM days CROSS JOIN t LEFT JOIN s ON s.file_day IS NOT DISTINCT FROM days.file_day AND s.terminal_type = t.terminal_type"""
+
+
+def daily_metrics_by_file_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily metrics of each day's log files: impressions, clicks and click
+    rate per file day and event day, so each file's late rows show under the
+    earlier days they belong to; summed over file days they give the daily
+    metrics."""
+    log = _log(spark, data_dir).withColumn("file_day", file_day("log_file"))
+    return agg.daily_metrics(log, ("file_day", "date"))
+
+
+DAILY_METRICS_BY_FILE_DAY_SQL = f"""SELECT file_day, date, pv, click, {_RATE_SQL} AS click_rate FROM (
+  SELECT {_FILE_DAY_SQL} AS file_day, date, {_COUNTS_SQL} FROM ad_log
+  WHERE view_type IS NOT NULL GROUP BY 1, 2)"""
+
+
 def terminal_report_lines(report: DataFrame) -> DataFrame:
     """Terminal report rows as lines ``terminal_type, pv, click``, with the type
     kept as a column for writing one file per type."""

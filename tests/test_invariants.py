@@ -105,3 +105,16 @@ def test_distributed_rank_equals_window_rank(spark, odd_dir):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     expected = {tuple(r)[1:]: r[0] for r in order.rank_rows(rows, keys).collect()}
     assert got == expected
+
+
+def test_file_day_reports_add_up(spark, odd_dir):
+    by_file_day = log_reports.daily_metrics_by_file_day(spark, odd_dir)
+    summed = agg.with_click_rate(
+        by_file_day.groupBy("date").agg(F.sum("pv").cast("bigint").alias("pv"), F.sum("click").cast("bigint").alias("click"))
+    )
+    assert _rows(summed) == _rows(log_reports.daily_metrics(spark, odd_dir))
+    terminal = log_reports.terminal_report_by_file_day(spark, odd_dir)
+    day = log_reports.DEFAULT_TERMINAL_FILE_DAY
+    one_day = terminal.where(F.col("file_day") == day).drop("file_day")
+    assert _rows(one_day) == _rows(log_reports.terminal_report_of_file_day(spark, odd_dir, day))
+    assert terminal.groupBy("file_day").count().where("count != 4").count() == 0
