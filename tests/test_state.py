@@ -106,3 +106,22 @@ def test_failed_batch_leaves_table_unchanged(spark, odd_dir, scratch):
     for day in days:
         partials.apply_log_batch(log.where(file_day("log_file") == day), table)
     assert _rows(partials.read_daily_table(spark, table)) == _rows(agg.daily_metrics(log))
+
+
+def test_stream_stopped_mid_way_resumes(spark, odd_dir, scratch):
+    import time
+
+    log = read_table(spark, odd_dir, "ad_log")
+    src, run = os.path.join(scratch, "src"), os.path.join(scratch, "run")
+    days = sorted(r[0] for r in log.select(file_day("log_file")).distinct().collect())
+    _stage(spark, log, src, "log_file", days)
+    events = log_streams.file_stream(spark, src, AD_LOG, max_files_per_trigger=1)
+    query = log_streams.start_daily_metrics(events, f"{run}/daily", f"{run}/cp")
+    deadline = time.time() + 120
+    while (query.lastProgress is None or query.lastProgress["batchId"] < 0) and time.time() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    events = log_streams.file_stream(spark, src, AD_LOG, max_files_per_trigger=3)
+    log_streams.start_daily_metrics(events, f"{run}/daily", f"{run}/cp").awaitTermination()
+    result = spark.read.parquet(f"{run}/daily").select("date", "pv", "click", "click_rate")
+    assert _rows(result) == _rows(agg.daily_metrics(log))
