@@ -253,3 +253,20 @@ def test_report_files_from_raw_lines(spark, small_dir, scratch):
     expected = line_jobs.area_report_files_from_lines(spark, small_dir)
     assert tagged.count() == expected.count()
     assert spark.read.parquet(quarantine).count() == line_jobs.malformed_line_report(spark, small_dir).agg(F.sum("lines")).first()[0]
+
+
+def test_split_bound_covers_the_real_splits(spark, scratch):
+    from adpulse.sources.text import _bytes, split_bound
+
+    assert [_bytes(v) for v in ("134217728b", "4096", "128m", "1g", "64MB")] == [134217728, 4096, 128 << 20, 1 << 30, 64 << 20]
+    for i, size in enumerate((10, 5000, 20000)):
+        with open(os.path.join(scratch, f"f{i}.txt"), "w", encoding="utf-8") as f:
+            f.write("xxxxxxxxx\n" * (size // 10 + 1))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        bound = split_bound(spark, [scratch], None, False)
+        blocks = spark.read.text(scratch).select("_metadata.file_path", "_metadata.file_block_start").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert 3 < blocks <= bound
