@@ -10,8 +10,9 @@ file, line number and reason.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
-from adpulse.functions.text import float_text, tsv_line
+from adpulse.functions.text import file_day, float_text, tsv_line
 from adpulse.operators import aggregates as agg
 from adpulse.operators import ordering as order
 from adpulse.operators import validation
@@ -76,27 +77,41 @@ def ad_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 AD_LOG_INGEST_SQL = _CHECKED_LINES_SQL + "SELECT * FROM parsed"
 
 
-def ingest_lines(lines: DataFrame, table: str, quarantine: str) -> None:
+def ingest_lines(lines: DataFrame, table: str, quarantine: str, rerun_unit: str = "file") -> None:
     """Load raw log lines into the typed log table at ``table`` and their
     malformed lines into ``quarantine``.
 
-    The table is partitioned by event day and then by source file, and each
-    write replaces only the partitions of the files it loads. Loading the
-    same files again therefore replaces their rows instead of adding them,
-    and a load that stopped half way is completed by running it again.
-    The quarantine holds file, line number, text and reason per malformed
-    line, partitioned by file in the same way.
+    The table is partitioned by event day and then by the unit a load can
+    be rerun in, and each write replaces only the partitions it produces.
+    Loading the same input again therefore replaces its rows instead of
+    adding them, and a load that stopped half way is completed by running
+    it again. The quarantine holds file, line number, text and reason per
+    malformed line, partitioned by the same unit.
+
+    ``rerun_unit="file"`` partitions by source file, so any set of files can
+    be reloaded; ``"file_day"`` partitions by the day of the files, which
+    keeps partitions few and large when there are many hosts, and is rerun
+    with all files of a day.
     """
+    if rerun_unit not in ("file", "file_day"):
+        raise ValueError("rerun_unit must be 'file' or 'file_day'")
+    unit = "log_file" if rerun_unit == "file" else "file_day"
     parsed = log_lines.parse_log_lines(lines)
-    replace_partitions(parsed, table, ["date", "log_file"])
     bad = log_lines.malformed_lines(lines)
-    replace_partitions(bad, quarantine, ["log_file"])
-
-
-def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    """The typed log table written by :func:`ingest_lines`, columns in the
-    order of the log lines' key and fields."""
-    return spark.read.schema(INGESTED_LOG).parquet(table).select("log_file", "line_no", *LOG_FIELDS)
+    if rerun_unit == "file_day":
+        parsed = parsed.withColumn("file_day", file_day("log_file"))
+        bad = bad.withColumn("file_day", file_day("log_file"))
+    replace_partitions(parsed, table, ["date", unit])
+    replace_partitions(bad, quarantine, [unit])
+
+
+def read_ingested(spark: SparkSession, table: str, rerun_unit: str = "file") -> DataFrame:
+    """The typed log table written by :func:`ingest_lines` with the same
+    ``rerun_unit``, columns in the order of the log lines' key and fields."""
+    schema = INGESTED_LOG
+    if rerun_unit == "file_day":
+        schema = StructType(INGESTED_LOG.fields + [StructField("file_day", StringType())])
+    return spark.read.schema(schema).parquet(table).select("log_file", "line_no", *LOG_FIELDS)
 
 
 def malformed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:

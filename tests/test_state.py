@@ -125,3 +125,13 @@ def test_stream_stopped_mid_way_resumes(spark, odd_dir, scratch):
     log_streams.start_daily_metrics(events, f"{run}/daily", f"{run}/cp").awaitTermination()
     result = spark.read.parquet(f"{run}/daily").select("date", "pv", "click", "click_rate")
     assert _rows(result) == _rows(agg.daily_metrics(log))
+
+
+def test_ingest_by_file_day(spark, odd_dir, scratch):
+    lines = read_table(spark, odd_dir, "ad_log_lines")
+    table, quarantine = os.path.join(scratch, "log"), os.path.join(scratch, "bad")
+    line_jobs.ingest_lines(lines, table, quarantine, rerun_unit="file_day")
+    day = sorted(r[0] for r in lines.select(file_day("log_file")).distinct().collect())[0]
+    line_jobs.ingest_lines(lines.where(file_day("log_file") == day), table, quarantine, rerun_unit="file_day")
+    assert _rows(line_jobs.read_ingested(spark, table, "file_day")) == _rows(log_lines.parse_log_lines(lines))
+    assert any("/file_day=" in f for f in spark.read.parquet(table).inputFiles())
