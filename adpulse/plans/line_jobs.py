@@ -10,8 +10,11 @@ file, line number and reason.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from adpulse.functions.fields import field_sql, split_fields_sql
+from adpulse.functions.sql import ident
 from adpulse.functions.text import file_day, float_text, tsv_line
 from adpulse.operators import aggregates as agg
 from adpulse.operators import ordering as order
@@ -145,6 +148,29 @@ ADVERTISER_DETAIL_EXTRACT_SQL = _CHECKED_LINES_SQL + (
 )
 
 
+def advertiser_detail_by_day(
+    spark: SparkSession, data_dir: str, advertiser: str = DEFAULT_ADVERTISER
+) -> DataFrame:
+    """One advertiser's well-formed raw lines with the event day of each
+    (its ninth field), for delivering the detail extract day by day."""
+    kept = log_lines.advertiser_lines(_lines(spark, data_dir), advertiser)
+    return kept.withColumn("date", F.expr(field_sql(split_fields_sql(ident("value")), 9)))
+
+
+ADVERTISER_DETAIL_BY_DAY_SQL = _CHECKED_LINES_SQL + (
+    "SELECT log_file, line_no, value, f[9] AS date FROM checked WHERE len(f) = 9 AND f[2] = 'larkspur'"
+)
+
+
+def write_advertiser_detail_by_day(
+    spark: SparkSession, data_dir: str, out: str, advertiser: str = DEFAULT_ADVERTISER
+) -> None:
+    """Write one advertiser's well-formed lines verbatim into one folder per
+    event day, ``<out>/date=<day>/``, replacing earlier output."""
+    detail = advertiser_detail_by_day(spark, data_dir, advertiser)
+    write_by_category(detail.select("value", "date"), out, "date", line="value")
+
+
 def write_advertiser_detail(
     spark: SparkSession, data_dir: str, out: str, advertiser: str = DEFAULT_ADVERTISER
 ) -> None:

@@ -270,3 +270,16 @@ def test_split_bound_covers_the_real_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert 3 < blocks <= bound
+
+
+def test_advertiser_detail_by_day_folders(spark, small_dir, scratch):
+    out = os.path.join(scratch, "by_day")
+    line_jobs.write_advertiser_detail_by_day(spark, small_dir, out)
+    detail = line_jobs.advertiser_detail_by_day(spark, small_dir)
+    total = 0
+    for d in os.listdir(out):
+        if d.startswith("date="):
+            rows = _text(os.path.join(out, d))
+            assert all(r.split("\t")[8] == d.split("=", 1)[1] for r in rows)
+            total += len(rows)
+    assert total == detail.count()
