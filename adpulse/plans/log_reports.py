@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.functions.terminal import TERMINAL_TYPE_NAMES
 from adpulse.functions.text import file_day, float_text, tsv_line
 from adpulse.operators import aggregates as agg
 from adpulse.operators import filters as flt
@@ -382,10 +383,11 @@ TERMINAL_DETAIL_BY_TYPE_SQL = TERMINAL_CLASSIFICATION_SQL
 def write_terminal_detail_by_type(spark: SparkSession, data_dir: str, out: str) -> None:
     """Write every log row as a TAB-separated line into the folder of its
     terminal type (``<out>/terminal_type=Mobile/`` and so on). The label is
-    the last field of each line."""
+    the last field of each line. All four type folders are made, empty for
+    a type without rows."""
     detail = terminal_detail_by_type(spark, data_dir)
     lines = detail.select("terminal_type", tsv_line(detail.columns).alias("line"))
-    write_by_category(lines, out, "terminal_type")
+    write_by_category(lines, out, "terminal_type", categories=TERMINAL_TYPE_NAMES)
 
 
 def late_rows_by_file_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -76,6 +76,20 @@ def write_tsv(
     write_lines(df.select(tsv_line(cols, null_text).alias("line")), path, mode=mode)
 
 
+# Category names that appear unchanged in a folder name.
+_PLAIN_NAME = re.compile(r"^[A-Za-z0-9_.\- ]+$")
+
+
+def _make_folders(spark: SparkSession, folders: Sequence[str]) -> None:
+    """Create each folder (and its parents) on its file system; existing
+    folders are left as they are."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for folder in folders:
+        p = jvm.org.apache.hadoop.fs.Path(folder)
+        p.getFileSystem(conf).mkdirs(p)
+
+
 def write_by_category(
     df: DataFrame,
     path: str,
@@ -83,6 +97,7 @@ def write_by_category(
     line: str | Column = "line",
     one_file_per_category: bool = False,
     mode: str = "overwrite",
+    categories: Sequence[str] | None = None,
 ) -> None:
     """Write lines into one folder per category, ``<path>/<by>=<value>/``.
 
@@ -92,9 +107,18 @@ def write_by_category(
     per input task, while adaptive execution splits a category holding most
     of the rows over many writers. ``one_file_per_category`` gathers each
     category into one file, which suits small reports.
+
+    With ``categories``, every listed category gets its folder, an empty
+    one when no row has it, so readers of the layout find the full set.
     """
+    bad = [c for c in categories or () if not _PLAIN_NAME.match(c)]
+    if bad:
+        raise ValueError(f"category names must be plain letters, digits, spaces, '.', '_' or '-': {bad}")
     refuse_input_overlap(df, path)
     value = F.col(line) if isinstance(line, str) else line
     out = df.select(value.alias("value"), F.col(by))
     out = out.repartition(by) if one_file_per_category else out.hint("rebalance", by)
     out.write.mode(mode).partitionBy(by).text(path)
+    if categories:
+        root = path.rstrip("/")
+        _make_folders(df.sparkSession, [f"{root}/{by}={c}" for c in categories])

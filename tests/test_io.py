@@ -96,6 +96,8 @@ def test_terminal_files_one_per_type(spark, small_dir, scratch):
 def test_detail_by_type_keeps_every_row(spark, small_dir, scratch):
     out = os.path.join(scratch, "detail")
     log_reports.write_terminal_detail_by_type(spark, small_dir, out)
+    folders = sorted(d for d in os.listdir(out) if d.startswith("terminal_type="))
+    assert folders == ["terminal_type=Mobile", "terminal_type=Other", "terminal_type=PC", "terminal_type=WeChat"]
     total = 0
     for d in os.listdir(out):
         if d.startswith("terminal_type="):
@@ -162,6 +164,24 @@ def test_category_writer(spark, scratch):
     assert sorted(_text(os.path.join(out, "k=a"))) == ["x\t1", "z\t3"]
 
 
+def test_category_writer_makes_empty_folders_for_listed_categories(spark, scratch):
+    df = spark.createDataFrame([("a", "x\t1"), ("b", "y\t2"), ("a", "z\t3")], "k string, line string")
+    out = os.path.join(scratch, "cat_listed")
+    write_by_category(df, out, "k", categories=["a", "b", "c"])
+    assert sorted(d for d in os.listdir(out) if d.startswith("k=")) == ["k=a", "k=b", "k=c"]
+    assert os.listdir(os.path.join(out, "k=c")) == []
+    back = spark.read.text(out)
+    assert sorted((r.k, r.value) for r in back.collect()) == [("a", "x\t1"), ("a", "z\t3"), ("b", "y\t2")]
+    write_by_category(df, out, "k", categories=["a", "b", "c"])
+    assert spark.read.text(out).count() == 3
+
+
+def test_category_writer_refuses_names_that_need_escaping(spark, scratch):
+    df = spark.createDataFrame([("a", "x")], "k string, line string")
+    with pytest.raises(ValueError):
+        write_by_category(df, os.path.join(scratch, "cat_bad"), "k", categories=["a/b"])
+
+
 def test_document_word_count_output(spark, small_dir, scratch):
     out = os.path.join(scratch, "doc_words")
     documents.write_document_word_count(spark, small_dir, out)
