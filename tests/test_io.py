@@ -303,3 +303,50 @@ def test_advertiser_detail_by_day_folders(spark, small_dir, scratch):
             assert all(r.split("\t")[8] == d.split("=", 1)[1] for r in rows)
             total += len(rows)
     assert total == detail.count()
+
+
+def test_daily_metrics_of_file_day_output(spark, small_dir, scratch):
+    out = os.path.join(scratch, "file_day_daily")
+    log_reports.write_daily_metrics_of_file_day(spark, small_dir, out)
+    expected = log_reports.daily_metrics_lines(log_reports.daily_metrics_of_file_day(spark, small_dir))
+    assert sorted(_text(out)) == sorted(r.line for r in expected.collect())
+
+
+def test_terminal_report_of_file_day_output(spark, small_dir, scratch):
+    out = os.path.join(scratch, "file_day_terminal")
+    log_reports.write_terminal_report_of_file_day(spark, small_dir, out)
+    folders = sorted(d for d in os.listdir(out) if d.startswith("terminal_type="))
+    assert folders == ["terminal_type=Mobile", "terminal_type=Other", "terminal_type=PC", "terminal_type=WeChat"]
+    report = {r.terminal_type: (r.pv, r.click) for r in log_reports.terminal_report_of_file_day(spark, small_dir).collect()}
+    for d in folders:
+        assert len([p for p in os.listdir(os.path.join(out, d)) if p.startswith("part-")]) == 1
+        (line,) = _text(os.path.join(out, d))
+        label, pv, click = line.split("\t")
+        assert label == d.split("=")[1]
+        assert (int(pv), int(click)) == report[label]
+
+
+def test_area_ranking_from_log_output_is_one_file_in_rank_order(spark, small_dir, scratch):
+    out = os.path.join(scratch, "ranking_from_log")
+    log_reports.write_area_ranking_from_log(spark, small_dir, out)
+    assert len([p for p in os.listdir(out) if p.startswith("part-")]) == 1
+    lines = _text(out)
+    assert [int(x.split("\t")[0]) for x in lines] == list(range(1, len(lines) + 1))
+    ranked = log_reports.area_ranking_from_log(spark, small_dir)
+    by_rank = {r["rank"]: r for r in ranked.collect()}
+    assert len(lines) == len(by_rank)
+    for x in lines:
+        rank, date, area_id, area_name, pv, click, users = x.split("\t")
+        r = by_rank[int(rank)]
+        assert (date, area_id, int(pv), int(click), int(users)) == (r.date, r.area_id, r.pv, r.click, r.user_count)
+        assert area_name == (r.area_name if r.area_name is not None else "null")
+
+
+def test_daily_metrics_from_lines_output_and_quarantine(spark, small_dir, scratch):
+    out = os.path.join(scratch, "lines_daily")
+    quarantine = os.path.join(scratch, "lines_daily_bad")
+    line_jobs.write_daily_metrics_from_lines(spark, small_dir, out, quarantine)
+    expected = log_reports.daily_metrics_lines(line_jobs.daily_metrics_from_lines(spark, small_dir))
+    assert sorted(_text(out)) == sorted(r.line for r in expected.collect())
+    bad = line_jobs.malformed_line_report(spark, small_dir).agg(F.sum("lines")).first()[0] or 0
+    assert spark.read.parquet(quarantine).count() == bad
