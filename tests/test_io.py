@@ -93,7 +93,9 @@ def test_terminal_files_one_per_type(spark, small_dir, scratch):
     assert spark.read.parquet(quarantine).count() == line_jobs.malformed_line_report(spark, small_dir).agg(F.sum("lines")).first()[0]
 
 
-def test_detail_by_type_keeps_every_row(spark, small_dir, scratch):
+@pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
+def test_detail_by_type_keeps_every_row(spark, data, scratch, request):
+    small_dir = request.getfixturevalue(data)
     out = os.path.join(scratch, "detail")
     log_reports.write_terminal_detail_by_type(spark, small_dir, out)
     folders = sorted(d for d in os.listdir(out) if d.startswith("terminal_type="))
