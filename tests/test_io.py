@@ -352,3 +352,20 @@ def test_daily_metrics_from_lines_output_and_quarantine(spark, small_dir, scratc
     assert sorted(_text(out)) == sorted(r.line for r in expected.collect())
     bad = line_jobs.malformed_line_report(spark, small_dir).agg(F.sum("lines")).first()[0] or 0
     assert spark.read.parquet(quarantine).count() == bad
+
+
+def test_category_writer_splits_a_hot_category_over_several_writers(spark, scratch):
+    rows = spark.range(0, 20000, numPartitions=8).select(
+        F.when(F.col("id") % 1000 == 0, F.lit("cold")).otherwise(F.lit("hot")).alias("k"),
+        F.concat(F.lit("row\t"), F.col("id").cast("string")).alias("line"),
+    )
+    out = os.path.join(scratch, "hot")
+    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    try:
+        write_by_category(rows, out, "k")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+    hot_parts = [p for p in os.listdir(os.path.join(out, "k=hot")) if p.startswith("part-")]
+    assert len(hot_parts) > 1
+    assert spark.read.text(out).count() == 20000
