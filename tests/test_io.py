@@ -12,6 +12,7 @@ from adpulse.operators import aggregates as agg
 from adpulse.operators.joins import join_area_reports
 from adpulse.plans import area_reports, documents, line_jobs, log_reports
 from adpulse.schemas import DAILY_METRICS
+from adpulse.sinks.tables import replace_partitions
 from adpulse.sinks.text import write_by_category, write_lines
 from adpulse.sources.reports import metrics_side, read_report_files, tag_report_lines, users_side
 from adpulse.sources.tables import read_table
@@ -369,3 +370,24 @@ def test_category_writer_splits_a_hot_category_over_several_writers(spark, scrat
     hot_parts = [p for p in os.listdir(os.path.join(out, "k=hot")) if p.startswith("part-")]
     assert len(hot_parts) > 1
     assert spark.read.text(out).count() == 20000
+
+
+def test_partition_writer_replaces_only_its_partitions_and_splits_a_hot_one(spark, scratch):
+    rows = spark.range(0, 20000, numPartitions=8).select(
+        F.when(F.col("id") % 1000 == 0, F.lit("2019-01-02")).otherwise(F.lit("2019-01-01")).alias("date"),
+        F.col("id"),
+    )
+    out = os.path.join(scratch, "table")
+    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    try:
+        replace_partitions(rows, out, ["date"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+    hot = [p for p in os.listdir(os.path.join(out, "date=2019-01-01")) if p.startswith("part-")]
+    assert len(hot) > 1
+    again = spark.createDataFrame([("2019-01-02", 7)], "date string, id bigint")
+    replace_partitions(again, out, ["date"])
+    back = spark.read.parquet(out)
+    assert back.where("date = '2019-01-01'").count() == 19980
+    assert [tuple(r) for r in back.where("date = '2019-01-02'").select("id").collect()] == [(7,)]
