@@ -1,12 +1,15 @@
 """Command-line runner: list the jobs, or run one and write its result.
 
     python -m adpulse list
-    python -m adpulse run JOB DATA_DIR OUT [--param NAME=VALUE ...] [--format parquet|tsv]
+    python -m adpulse run JOB DATA_DIR OUT [--param NAME=VALUE ...] [--format parquet|tsv|job]
 
 A job is any function of the ``adpulse.plans`` and ``adpulse.streaming``
 modules that takes ``(spark, data_dir, ...)``; ``--param`` sets its other
 arguments (``day``, ``advertiser``, ``start``, ``n`` ...). The result is
-written to OUT as Parquet, or as headerless TAB-separated lines.
+written to OUT as Parquet, or as headerless TAB-separated lines. With
+``--format job`` a job that has its own writer (``write_<job>``) writes its
+own layout instead: one folder per category, one file in rank order, a
+quarantine of malformed lines (named with ``--param quarantine=PATH``).
 """
 
 from __future__ import annotations
@@ -40,6 +43,19 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def writers() -> dict[str, Callable[..., None]]:
+    """Jobs that write their own layout: ``write_<job>(spark, data_dir, out, ...)``
+    functions, keyed by job name."""
+    found = {}
+    for mod in MODULES:
+        for name, fn in vars(mod).items():
+            if not name.startswith("write_") or not inspect.isfunction(fn) or fn.__module__ != mod.__name__:
+                continue
+            if list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:
+                found[name.removeprefix("write_")] = fn
+    return found
+
+
 def _convert(fn: Callable[..., DataFrame], name: str, text: str):
     default = inspect.signature(fn).parameters[name].default
     if isinstance(default, bool):
@@ -50,6 +66,12 @@ def _convert(fn: Callable[..., DataFrame], name: str, text: str):
 
 
 def run(spark: SparkSession, job: str, data_dir: str, out: str, params: dict[str, str], fmt: str) -> None:
+    if fmt == "job":
+        writer = writers().get(job)
+        if writer is None:
+            raise ValueError(f"{job} has no writer of its own; use --format parquet or tsv")
+        writer(spark, data_dir, out, **{k: _convert(writer, k, v) for k, v in params.items()})
+        return
     fn = jobs()[job]
     kwargs = {k: _convert(fn, k, v) for k, v in params.items()}
     result = fn(spark, data_dir, **kwargs)
@@ -71,12 +93,14 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("data_dir")
     r.add_argument("out")
     r.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
-    r.add_argument("--format", choices=("parquet", "tsv"), default="parquet")
+    r.add_argument("--format", choices=("parquet", "tsv", "job"), default="parquet")
     r.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     if args.command == "list":
+        own = writers()
         for name, fn in sorted(jobs().items()):
-            print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
+            layout = " [--format job]" if name in own else ""
+            print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}{layout}")
         return 0
     params = dict(p.split("=", 1) for p in args.param)
     spark = build_session(master=args.master)

@@ -171,7 +171,7 @@ def write_advertiser_detail_by_day(
     write_by_category(detail.select("value", "date"), out, "date", line="value")
 
 
-def write_advertiser_detail(
+def write_advertiser_detail_extract(
     spark: SparkSession, data_dir: str, out: str, advertiser: str = DEFAULT_ADVERTISER
 ) -> None:
     """Write one advertiser's well-formed lines verbatim as text, replacing

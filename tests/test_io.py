@@ -224,6 +224,26 @@ def test_command_line_run(spark, small_dir, scratch):
     assert {r.bucket for r in spark.read.parquet(out + "_pq").collect()} <= {0, 1}
 
 
+def test_command_line_writes_a_jobs_own_layout(spark, small_dir, scratch):
+    from adpulse import cli
+
+    assert set(cli.writers()) <= set(cli.jobs())
+    out = os.path.join(scratch, "cli_detail")
+    assert cli.main(["run", "terminal_detail_by_type", small_dir, out, "--format", "job"]) == 0
+    assert sorted(d for d in os.listdir(out) if d.startswith("terminal_type=")) == [
+        "terminal_type=Mobile", "terminal_type=Other", "terminal_type=PC", "terminal_type=WeChat"
+    ]
+    extract = os.path.join(scratch, "cli_extract")
+    cli.run(spark, "advertiser_detail_extract", small_dir, extract, {}, "job")
+    expected = line_jobs.advertiser_detail_extract(spark, small_dir)
+    assert sorted(_text(extract)) == sorted(r.value for r in expected.collect())
+    files, bad = os.path.join(scratch, "cli_terminal"), os.path.join(scratch, "cli_bad")
+    cli.run(spark, "terminal_report_files", small_dir, files, {"quarantine": bad}, "job")
+    assert len([d for d in os.listdir(files) if d.startswith("terminal_type=")]) == 4
+    with pytest.raises(ValueError):
+        cli.run(spark, "daily_metrics", small_dir, os.path.join(scratch, "cli_none"), {}, "job")
+
+
 def test_lookup_file_and_tsv_writer(spark, scratch):
     from adpulse.sinks.text import write_tsv
     from adpulse.sources.reports import area_lookup, read_lookup_file
