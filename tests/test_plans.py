@@ -57,3 +57,11 @@ def test_no_plan_runs_python(spark, small_dir):
     for job in jobs:
         plan = _plan(job(spark, small_dir))
         assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
+
+
+def test_group_maxima_are_broadcast_back(spark, small_dir):
+    df = area_reports.area_ranking_seven_columns(spark, small_dir)
+    df.collect()
+    plan = _plan(df)
+    assert "isFinalPlan=true" in plan
+    assert any("BroadcastHashJoin [pv#" in line for line in plan.splitlines())
