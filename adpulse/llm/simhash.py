@@ -26,8 +26,8 @@ BITS = 64
 PARTS = 4
 SEED = 42
 
-# Buckets with more fingerprints than this are cut again by further bits.
-BUCKET_ROWS = 1024
+# Members of buckets with more fingerprints than this are not compared in pairs.
+BUCKET_ROWS = 2048
 
 _HASHED_AT_ONCE = 1 << 15
 
@@ -164,7 +164,8 @@ def probe_masks(parts: list[list[int]], thresholds: list[int]) -> list[int]:
 
 def _links_within(members: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
     """Links that connect the members as all pairs within ``distance`` would."""
-    near = np.bitwise_count(members[:, None] ^ members[None, :]) <= distance
+    unsigned = members.view(np.uint64)  # of signed numbers, the bits of the absolute value would count
+    near = np.bitwise_count(unsigned[:, None] ^ unsigned[None, :]) <= distance
     waiting = np.ones(len(members), dtype=bool)
     for start in range(len(members)):
         if not waiting[start]:
@@ -178,31 +179,40 @@ def _links_within(members: np.ndarray, distance: int) -> Iterator[tuple[int, int
             yield from ((int(members[at]), int(members[x])) for x in found)
 
 
-def _refined(keys: DataFrame, distance: int) -> DataFrame:
-    """Cut full buckets by further bits.
+def _crowded_links(prints: DataFrame, distance: int) -> DataFrame:
+    """The same links where many fingerprints lie close together, without
+    comparing them in pairs.
 
-    The members differ in at most ``distance`` of the bits that they need
-    not share. Those are dealt into ``distance + 1`` blocks, so that each
-    linked pair shares all of at least one block.
+    Two fingerprints within ``distance`` have a value between them, at most
+    half the distance (rounded down) from one and the rest from the other.
+    Whatever is near such a value can be linked to the one that is within the
+    lesser half. A value has few neighbours, however many fingerprints there
+    are, so the work grows in proportion to them.
     """
+    lesser = distance // 2
+    flips = [(_mask(c), n <= lesser) for n in range(distance - lesser + 1) for c in combinations(range(BITS), n)]
 
-    def blocks(mask: pd.Series) -> pd.Series:
-        known: dict[int, list[int]] = {}
-        for m in mask.unique():
-            free = [b for b in range(BITS) if not (int(m) >> b) & 1]
-            known[m] = [_signed((int(m) & (1 << BITS) - 1) | _mask(free[i :: distance + 1])) for i in range(distance + 1)]
-        return mask.map(known)
+    def between(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        masks = np.array([m for m, _ in flips], dtype=np.uint64).view(np.int64)
+        close = np.array([c for _, c in flips])
+        for batch in batches:
+            for bits in np.array_split(batch["bits"].to_numpy(dtype=np.int64), len(batch) // 256 + 1):
+                yield pd.DataFrame(
+                    {"bits": np.repeat(bits, len(masks)), "place": (bits[:, None] ^ masks).ravel(), "close": np.tile(close, len(bits))}
+                )
 
-    more = F.pandas_udf(blocks, "array<long>")
-    return keys.withColumn("mask", F.explode(more("mask"))).withColumn("part", F.col("bits").bitwiseAND(F.col("mask")))
+    places = prints.mapInPandas(between, "bits long, place long, close boolean").groupBy("place")
+    linked = places.agg(F.min(F.when(F.col("close"), F.col("bits"))).alias("b"), F.collect_list("bits").alias("members"))
+    return linked.filter("b IS NOT NULL AND size(members) > 1").select(F.explode("members").alias("a"), "b").filter("a != b").distinct()
 
 
 def near_links(prints: DataFrame, distance: int = 3, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Links ``a, b`` that connect distinct fingerprints within ``distance``.
 
-    They span the same components as all such pairs would. Every candidate is
-    verified on its 64 bits. Buckets over ``bucket_rows`` are cut further
-    until none is left, so no task compares a large group in pairs.
+    They span the same components as all such pairs would. Candidates are
+    verified on their 64 bits. Members of buckets over ``bucket_rows`` are
+    linked by the values between them, so no task compares a large group in
+    pairs.
     """
     parts = correlated_parts(prints)
     pairs = candidate_estimates(prints, parts, distance)
@@ -215,17 +225,11 @@ def near_links(prints: DataFrame, distance: int = 3, bucket_rows: int = BUCKET_R
             found = [x for members in batch["members"] for x in _links_within(np.asarray(members, dtype=np.int64), distance)]
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    links = None
-    while True:
-        full = stored(keys.groupBy("mask", "part").count().filter(F.col("count") > bucket_rows).drop("count"), "full-buckets")
-        more = not full.isEmpty()
-        small = keys.join(full, ["mask", "part"], "left_anti") if more else keys
-        buckets = small.groupBy("mask", "part").agg(F.collect_list("bits").alias("members")).filter("size(members) > 1")
-        found = buckets.select("members").mapInPandas(link, "a long, b long")
-        links = found if links is None else links.union(found)
-        if not more:
-            return links
-        keys = stored(_refined(keys.join(full, ["mask", "part"]), distance), "bucket-keys")
+    bucket = ["mask", "part"]
+    full = stored(keys.groupBy(*bucket).count().filter(F.col("count") > bucket_rows).select(*bucket), "full-buckets")
+    small = keys.join(full, bucket, "left_anti").groupBy(*bucket).agg(F.collect_list("bits").alias("members"))
+    links = small.filter("size(members) > 1").select("members").mapInPandas(link, "a long, b long")
+    return links.union(_crowded_links(keys.join(full, bucket, "left_semi").select("bits").distinct(), distance))
 
 
 def near_duplicates(
