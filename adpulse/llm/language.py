@@ -79,6 +79,8 @@ class LanguageModels:
         """Fit on the texts of each language. Each fifth text is kept out of
         the counts and sets how unlikely a text of the language may be."""
         self.languages = sorted(samples)
+        if not samples:
+            return
         counted = [self._counts([t for i, t in enumerate(samples[x]) if i % 5 or len(samples[x]) < 5]) for x in self.languages]
         self.levels: list[_Level] = []
         self._fit(counted)
@@ -230,7 +232,7 @@ def identify(docs: DataFrame, models: LanguageModels, id_col: str = "doc_id", te
     Returns ``doc_id``, ``keep`` under its own name if given, ``lang_pred``,
     ``score`` (0 to 1) and ``accepted``, false for texts unlike any text of
     the language. A null text or one without letters is ``und`` with score 0
-    and not accepted. Repeated rows are each listed; other columns are not
+    and not accepted, as is any text if no language was learned. Repeated rows are each listed; other columns are not
     read; an empty table gives an empty result.
     """
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *([] if keep is None else [keep]))
