@@ -95,7 +95,8 @@ def approx_distinct_devices(
     merged across tasks, so no device ids are shuffled and a hot group costs
     no more than any other. Estimates stay well within 5% of exact counts.
     """
-    sketch = F.hll_sketch_agg("device_id", lg_config_k)
+    # Sketches leave out empty text, which is a device like any other here.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("d"), "device_id"), lg_config_k)
     return log.groupBy(*_keys(by)).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
@@ -103,9 +104,10 @@ def terminal_counts(
     log: DataFrame, names: Sequence[str] = TERMINAL_TYPE_NAMES, by: Sequence[str] = ()
 ) -> DataFrame:
     """Conditional counts ``pv<i>`` and ``click<i>`` for the ``i``-th
-    terminal type over events that have a view type: one row, or one row per
-    ``by`` group."""
-    flagged = log.where(F.col("view_type").isNotNull()).withColumn("_type", terminal_type("terminal_id"))
+    terminal type: one row, or one row for each ``by`` group, also for groups
+    whose events all lack a view type."""
+    typed = log if by else log.where(F.col("view_type").isNotNull())
+    flagged = typed.withColumn("_type", terminal_type("terminal_id"))
     sums = []
     for i, name in enumerate(names):
         sums.append(f"CAST(count_if(_type = {text(name)} AND view_type = 1) AS BIGINT) AS pv{i}")

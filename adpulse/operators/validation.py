@@ -6,19 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.operators.filters import late_rows
-from adpulse.sources.log_lines import check_lines
+from adpulse.sources.log_lines import malformed_lines
 
 
 def malformed_line_report(lines: DataFrame, value: str = "value", file_col: str = "log_file") -> DataFrame:
     """Number of malformed lines per file and reason (``too_few_fields`` or
     ``bad_view_type``); valid lines, including lines with extra fields, are
     not reported."""
-    return (
-        check_lines(lines, value)
-        .where(F.col("reason").isNotNull())
-        .groupBy(file_col, "reason")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
+    bad = malformed_lines(lines, value, carry=(file_col,))
+    return bad.groupBy(file_col, "reason").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def lookup_conflicts(area_info: DataFrame) -> DataFrame:

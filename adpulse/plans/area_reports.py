@@ -19,7 +19,7 @@ from adpulse.functions.text import tsv_line
 from adpulse.operators import ordering as order
 from adpulse.operators import validation
 from adpulse.operators.joins import join_tagged_reports, name_areas
-from adpulse.sinks.text import write_lines
+from adpulse.sinks.text import refuse_input_overlap, write_lines
 from adpulse.sources import reports
 from adpulse.sources.tables import read_table
 
@@ -266,6 +266,9 @@ def write_pv_bucket_sort(
 ) -> None:
     """Write one sorted file per bucket, ``<out>/bucket=<b>/``."""
     laid = pv_bucket_sort(spark, data_dir, day, n)
+    refuse_input_overlap(laid, out)
     line = tsv_line(["date", "area_name", "pv", "click", "user_count"], null_text=["", "null", "", "", ""])
     out_rows = laid.repartition("bucket").sortWithinPartitions("bucket", "seq")
-    out_rows.select(line.alias("value"), "bucket").write.mode("overwrite").partitionBy("bucket").text(out)
+    out_rows.select(line.alias("value"), "bucket").write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy("bucket").text(out)

@@ -9,13 +9,16 @@ file, line number and reason.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from adpulse.functions.fields import field_sql, split_fields_sql
 from adpulse.functions.sql import ident
-from adpulse.functions.text import file_day, float_text, tsv_line
+from adpulse.functions.text import float_text, tsv_line
 from adpulse.operators import aggregates as agg
 from adpulse.operators import ordering as order
 from adpulse.operators import validation
@@ -29,10 +32,9 @@ from adpulse.plans.log_reports import (
     write_report_file_lines,
 )
 from adpulse.schemas import DAILY_METRICS, INGESTED_LOG, LOG_FIELDS
-from adpulse.sinks.tables import replace_partitions
-from adpulse.sinks.text import write_by_category, write_lines
+from adpulse.sinks.text import refuse_input_overlap, write_by_category, write_lines
 from adpulse.sources import log_lines
-from adpulse.sources.tables import read_table
+from adpulse.sources.tables import read_table, with_empty_date
 from adpulse.sources.text import read_tsv
 
 # Line checks in SQL: the split line ``f`` (trailing empty fields dropped, an
@@ -80,41 +82,47 @@ def ad_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 AD_LOG_INGEST_SQL = _CHECKED_LINES_SQL + "SELECT * FROM parsed"
 
 
-def ingest_lines(lines: DataFrame, table: str, quarantine: str, rerun_unit: str = "file") -> None:
+def ingest_lines(lines: DataFrame, table: str, quarantine: str) -> None:
     """Load raw log lines into the typed log table at ``table`` and their
     malformed lines into ``quarantine``.
 
-    The table is partitioned by event day and then by the unit a load can
-    be rerun in, and each write replaces only the partitions it produces.
-    Loading the same input again therefore replaces its rows instead of
-    adding them, and a load that stopped half way is completed by running
-    it again. The quarantine holds file, line number, text and reason per
-    malformed line, partitioned by the same unit.
-
-    ``rerun_unit="file"`` partitions by source file, so any set of files can
-    be reloaded; ``"file_day"`` partitions by the day of the files, which
-    keeps partitions few and large when there are many hosts, and is rerun
-    with all files of a day.
+    Every load adds its rows under a load id and, when they are complete,
+    names the files it held. Of each file only the last load counts, so
+    loading a corrected file replaces all rows and malformed lines of the
+    file, and a load that stopped half way is not seen. Typed rows are
+    partitioned by event day and written by the tasks that read the lines.
+    Read both with :func:`read_ingested` and :func:`read_quarantine`.
     """
-    if rerun_unit not in ("file", "file_day"):
-        raise ValueError("rerun_unit must be 'file' or 'file_day'")
-    unit = "log_file" if rerun_unit == "file" else "file_day"
+    refuse_input_overlap(lines, table, quarantine)
+    load = F.lit(f"{time.time_ns():020d}-{uuid.uuid4().hex}").alias("load_id")
     parsed = log_lines.parse_log_lines(lines)
-    bad = log_lines.malformed_lines(lines)
-    if rerun_unit == "file_day":
-        parsed = parsed.withColumn("file_day", file_day("log_file"))
-        bad = bad.withColumn("file_day", file_day("log_file"))
-    replace_partitions(parsed, table, ["date", unit])
-    replace_partitions(bad, quarantine, [unit])
+    parsed.select("*", load).write.mode("append").partitionBy("date").parquet(f"{table}/rows")
+    log_lines.malformed_lines(lines).select("*", load).write.mode("append").parquet(quarantine)
+    lines.select("log_file").distinct().select("log_file", load).write.mode("append").parquet(f"{table}/loads")
+
+
+def _last_load(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    loads = spark.read.parquet(f"{table}/loads").groupBy("log_file").agg(F.max("load_id").alias("load_id"))
+    return rows.join(loads, ["log_file", "load_id"], "left_semi")
+
+
+def read_ingested(spark: SparkSession, table: str) -> DataFrame:
+    """The typed log table written by :func:`ingest_lines`, columns in the
+    order of the log lines' key and fields."""
+    schema = StructType(INGESTED_LOG.fields + [StructField("load_id", StringType())])
+    rows = spark.read.schema(schema).parquet(f"{table}/rows")
+    return _last_load(spark, table, with_empty_date(rows)).select("log_file", "line_no", *LOG_FIELDS)
+
+
+def read_quarantine(spark: SparkSession, table: str, quarantine: str) -> DataFrame:
+    """The malformed lines of the files in ``table``, with their reason."""
+    return _last_load(spark, table, spark.read.parquet(quarantine)).drop("load_id")
 
 
-def read_ingested(spark: SparkSession, table: str, rerun_unit: str = "file") -> DataFrame:
-    """The typed log table written by :func:`ingest_lines` with the same
-    ``rerun_unit``, columns in the order of the log lines' key and fields."""
-    schema = INGESTED_LOG
-    if rerun_unit == "file_day":
-        schema = StructType(INGESTED_LOG.fields + [StructField("file_day", StringType())])
-    return spark.read.schema(schema).parquet(table).select("log_file", "line_no", *LOG_FIELDS)
+def write_ad_log_ingest(spark: SparkSession, data_dir: str, out: str, quarantine: str) -> None:
+    """Load the raw lines of a data folder into the typed log table at
+    ``out`` and their malformed lines into ``quarantine``."""
+    ingest_lines(_lines(spark, data_dir), out, quarantine)
 
 
 def malformed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,6 +203,7 @@ def write_daily_metrics_from_lines(spark: SparkSession, data_dir: str, out: str,
     """Write one TAB-separated line per day (replacing earlier output) and
     the malformed lines to ``quarantine``."""
     lines = _lines(spark, data_dir)
+    refuse_input_overlap(lines, out, quarantine)
     write_lines(daily_metrics_lines(agg.daily_metrics(log_lines.parse_log_lines(lines))), out)
     log_lines.malformed_lines(lines).write.mode("overwrite").parquet(quarantine)
 
@@ -218,6 +227,7 @@ def write_daily_ranking_from_lines(
     """Run the two-step ranking: write the daily metrics as text (and the
     quarantine), read that text back and write the ranked days as one file
     in rank order. The rate is read back, not recomputed."""
+    refuse_input_overlap(_lines(spark, data_dir), daily_out, ranking_out, quarantine)
     write_daily_metrics_from_lines(spark, data_dir, daily_out, quarantine)
     daily = read_tsv(spark, daily_out, DAILY_METRICS)
     ranked = order.rank_days(daily)
@@ -247,6 +257,7 @@ def write_terminal_report_files(spark: SparkSession, data_dir: str, out: str, qu
     """Write the terminal report one file per type (each line keeps its type)
     and the malformed lines to ``quarantine``."""
     lines = _lines(spark, data_dir)
+    refuse_input_overlap(lines, out, quarantine)
     report = agg.terminal_report(log_lines.parse_log_lines(lines))
     write_by_category(terminal_report_lines(report), out, "terminal_type", one_file_per_category=True)
     log_lines.malformed_lines(lines).write.mode("overwrite").parquet(quarantine)
@@ -269,6 +280,7 @@ def write_area_report_files_from_lines(spark: SparkSession, data_dir: str, out:
     :func:`adpulse.plans.log_reports.write_report_file_lines`) and the
     malformed lines to ``quarantine``."""
     lines = _lines(spark, data_dir)
+    refuse_input_overlap(lines, out, quarantine)
     write_report_file_lines(area_report_file_lines(log_lines.parse_log_lines(lines)), out)
     log_lines.malformed_lines(lines).write.mode("overwrite").parquet(quarantine)
 

@@ -18,7 +18,7 @@ from adpulse.operators import filters as flt
 from adpulse.operators import ordering as order
 from adpulse.operators import validation
 from adpulse.operators.joins import name_areas
-from adpulse.sinks.text import write_by_category, write_lines
+from adpulse.sinks.text import refuse_input_overlap, write_by_category, write_lines
 from adpulse.sources.reports import area_lookup as lookup_of
 from adpulse.sources.tables import read_table
 
@@ -367,9 +367,10 @@ def write_report_file_lines(lines: DataFrame, out: str) -> None:
         "day", F.regexp_extract("file", r"_([^_]*)\.txt$", 1)
     )
     out_files = files.repartition("day", "file").sortWithinPartitions("file", "line")
-    out_files.select(F.col("line").alias("value"), "day", "file").write.mode("overwrite").partitionBy(
-        "day", "file"
-    ).text(out)
+    refuse_input_overlap(lines, out)
+    out_files.select(F.col("line").alias("value"), "day", "file").write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy("day", "file").text(out)
 
 
 def terminal_detail_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,7 +388,7 @@ def write_terminal_detail_by_type(spark: SparkSession, data_dir: str, out: str)
     a type without rows."""
     detail = terminal_detail_by_type(spark, data_dir)
     lines = detail.select("terminal_type", tsv_line(detail.columns).alias("line"))
-    write_by_category(lines, out, "terminal_type", categories=TERMINAL_TYPE_NAMES)
+    write_by_category(lines, out, "terminal_type", categories=TERMINAL_TYPE_NAMES, rebalance=False)
 
 
 def late_rows_by_file_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from adpulse.functions.text import file_day
 from adpulse.operators import aggregates as agg
 from adpulse.session import work_dir
 from adpulse.sinks.tables import replace_partitions
+from adpulse.sinks.text import refuse_input_overlap
 from adpulse.sources.tables import read_table
 
 _RATE_SQL = "CAST(CASE WHEN pv <> 0 THEN CAST(click AS FLOAT) / CAST(pv AS FLOAT) ELSE 0 END AS FLOAT)"
@@ -43,7 +44,14 @@ def apply_log_batch(log: DataFrame, table: str) -> None:
     whatever those file days had before. A batch applied twice, or applied
     again after a failed attempt, leaves the table as one application does.
     """
-    partial = agg.metric_counts(log.withColumn("file_day", file_day("log_file")), ("file_day", "date"))
+    refuse_input_overlap(log, table)
+    by_file = log.withColumn("file_day", file_day("log_file"))
+    # A row without a date for each file day, so that one that no longer has
+    # typed rows replaces its partials too.
+    held = by_file.groupBy("file_day").agg(
+        F.lit(None).cast("string").alias("date"), F.lit(0).cast("bigint").alias("pv"), F.lit(0).cast("bigint").alias("click")
+    )
+    partial = agg.metric_counts(by_file, ("file_day", "date")).unionByName(held)
     replace_partitions(partial, f"{table}/partials", ["file_day"])
 
 
@@ -51,7 +59,7 @@ def read_daily_table(spark: SparkSession, table: str) -> DataFrame:
     """The daily metrics table: partials of all applied file days summed per
     event day, with the click rate from the sums."""
     partials = spark.read.parquet(f"{table}/partials")
-    totals = partials.groupBy("date").agg(
+    totals = partials.where("date IS NOT NULL").groupBy("date").agg(
         F.sum("pv").cast("bigint").alias("pv"), F.sum("click").cast("bigint").alias("click")
     )
     return agg.with_click_rate(totals)

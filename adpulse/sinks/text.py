@@ -8,28 +8,45 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _normal(path: str) -> str:
-    p = re.sub(r"^file:", "", path)
-    p = re.sub(r"/+", "/", p)
-    return p.rstrip("/") or "/"
+def _full_path(spark: SparkSession, path: str, encoded: bool = False) -> str:
+    """``path`` with its scheme, host and working folder filled in."""
+    jvm = spark.sparkContext._jvm
+    parsed = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path) if encoded else path)
+    store = parsed.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.makeQualified(parsed).toString().rstrip("/")
 
 
-def refuse_input_overlap(df: DataFrame, path: str) -> None:
-    """Fail when writing ``df`` to ``path`` would replace files it reads.
+def refuse_input_overlap(df: DataFrame, *paths: str) -> None:
+    """Fail when writing to one of ``paths`` would replace files ``df`` reads,
+    or another of them.
 
     Overwriting a folder deletes it first, so writing a report over the
-    folder its input comes from would destroy the input.
+    folder its input comes from would destroy the input. Jobs call this with
+    all of their outputs before the first write. Paths are compared as the
+    file system resolves them, so relative ones and those without a scheme
+    are recognised.
     """
-    out = _normal(path)
-    for f in df.inputFiles():
-        src = _normal(f)
-        if src == out or src.startswith(out + "/"):
-            raise ValueError(f"output path {path} holds input file {f}; choose another output path")
+    spark = df.sparkSession
+    outputs = {p: _full_path(spark, p) for p in paths}
+    names: dict[str, set[str]] = {}
+    for file in df.inputFiles():
+        folder, _, name = file.rpartition("/")
+        names.setdefault(folder, set()).add(unquote(name))
+    sources = {_full_path(spark, folder, encoded=True): files for folder, files in names.items()}
+    for path, out in outputs.items():
+        parent, _, name = out.rpartition("/")
+        if any(f"{source}/".startswith(f"{out}/") for source in sources) or name in sources.get(parent, ()):
+            raise ValueError(f"output path {path} holds input files; choose another output path")
+        if any(other != path and f"{held}/".startswith(f"{out}/") for other, held in outputs.items()):
+            raise ValueError(f"output path {path} holds another output; choose separate ones")
+    if len(set(paths)) < len(paths):
+        raise ValueError("two outputs have the same path; choose separate ones")
 
 
 def write_lines(
@@ -98,6 +115,7 @@ def write_by_category(
     one_file_per_category: bool = False,
     mode: str = "overwrite",
     categories: Sequence[str] | None = None,
+    rebalance: bool = True,
 ) -> None:
     """Write lines into one folder per category, ``<path>/<by>=<value>/``.
 
@@ -106,7 +124,9 @@ def write_by_category(
     write, so each folder gets a few large files instead of one small file
     per input task, while adaptive execution splits a category holding most
     of the rows over many writers. ``one_file_per_category`` gathers each
-    category into one file, which suits small reports.
+    category into one file, which suits small reports. Without ``rebalance``
+    each task writes what it reads and no row moves, which suits large outputs
+    with few categories. Overwriting replaces all earlier categories.
 
     With ``categories``, every listed category gets its folder, an empty
     one when no row has it, so readers of the layout find the full set.
@@ -117,8 +137,11 @@ def write_by_category(
     refuse_input_overlap(df, path)
     value = F.col(line) if isinstance(line, str) else line
     out = df.select(value.alias("value"), F.col(by))
-    out = out.repartition(by) if one_file_per_category else out.hint("rebalance", by)
-    out.write.mode(mode).partitionBy(by).text(path)
+    if one_file_per_category:
+        out = out.repartition(by)
+    elif rebalance:
+        out = out.hint("rebalance", by)
+    out.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(by).text(path)
     if categories:
         root = path.rstrip("/")
         _make_folders(df.sparkSession, [f"{root}/{by}={c}" for c in categories])

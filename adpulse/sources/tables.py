@@ -9,6 +9,7 @@ so no schema inference runs over a large folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpulse.schemas import TABLE_SCHEMAS
 
@@ -29,3 +30,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def with_empty_date(rows: DataFrame) -> DataFrame:
+    """Rows of a table partitioned by ``date`` with an empty date as it was:
+    a partition folder has no name for it, so it reads back as NULL."""
+    return rows.withColumn("date", F.coalesce("date", F.lit("")))

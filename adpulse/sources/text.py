@@ -6,9 +6,8 @@ so a line's number within its file is not known to the task reading it.
 It is recovered here without moving the lines: every split counts its lines
 once (a small table, one row per file block), a running sum over each file's
 blocks gives the lines before each block, and each line adds its position
-within its block. The small table is broadcast back to the lines when the
-number of splits, bounded from the file sizes before reading, is small
-enough; otherwise it is joined by a shuffle.
+within its block. Spark picks the join of that table with the lines from its
+measured size.
 """
 
 from __future__ import annotations
@@ -21,21 +20,6 @@ from pyspark.sql import functions as F
 from adpulse.functions.fields import field, split_fields
 
 
-# Largest number of file splits whose line counts are broadcast back to the
-# lines (about 150 bytes each); beyond it the join shuffles.
-MAX_BROADCAST_SPLITS = 1_000_000
-
-# Size suffixes of Spark settings ("134217728b", "128m", "1g").
-_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
-
-
-def _bytes(setting: str) -> int:
-    """A size setting such as ``134217728b``, ``4096`` or ``128m`` in bytes."""
-    value = setting.strip().lower()
-    digits = len(value) - len(value.lstrip("0123456789"))
-    return int(value[:digits]) * _UNITS[value[digits:].strip()]
-
-
 def _reader(spark: SparkSession, fmt: str, file_glob: str | None, recursive: bool):
     reader = spark.read.format(fmt)
     if file_glob:
@@ -45,22 +29,6 @@ def _reader(spark: SparkSession, fmt: str, file_glob: str | None, recursive: boo
     return reader
 
 
-def split_bound(spark: SparkSession, paths: list[str], file_glob: str | None, recursive: bool) -> int:
-    """An upper bound on the number of splits Spark cuts the text files into.
-
-    File sizes come from a listing (file contents are not read); the split
-    size follows Spark's rule from ``spark.sql.files.maxPartitionBytes``,
-    ``spark.sql.files.openCostInBytes`` and the default parallelism.
-    """
-    files = _reader(spark, "binaryFile", file_glob, recursive).load(paths).select("length")
-    n, total = files.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
-    max_bytes = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    open_cost = _bytes(spark.conf.get("spark.sql.files.openCostInBytes", "4m"))
-    per_core = (total + n * open_cost) / max(1, spark.sparkContext.defaultParallelism)
-    split = max(1, int(min(max_bytes, max(open_cost, per_core))))
-    return int(n + total // split + 1)
-
-
 def read_text_lines(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -91,8 +59,6 @@ def read_text_lines(
     earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
     offsets = blocks.select("file", "_block", "_first", "_before")
-    if split_bound(spark, path_list, file_glob, recursive) <= MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
     numbered = tagged.join(offsets, ["file", "_block"])
     line_no = F.col("_before") + (F.col("_pos") - F.col("_first")) + 1
     return numbered.select("file", line_no.cast("bigint").alias("line_no"), "value")

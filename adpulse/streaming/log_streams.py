@@ -1,4 +1,8 @@
-"""Continuously maintained log reports and loads."""
+"""Continuously maintained log reports and loads.
+
+The jobs at the end run until they have caught up. Given the ``run`` folder
+of an earlier call, they go on from where it stopped and read new files only.
+"""
 
 from __future__ import annotations
 
@@ -15,6 +19,10 @@ from adpulse.plans.log_reports import DEFAULT_ADVERTISER
 from adpulse.schemas import AD_LOG, AD_LOG_LINES, INGESTED_LOG, LOG_FIELDS
 from adpulse.session import work_dir
 from adpulse.sources import log_lines
+from adpulse.sources.tables import with_empty_date
+
+
+MAX_FILES_PER_BATCH = 1000
 
 
 def file_stream(
@@ -22,19 +30,17 @@ def file_stream(
     folder: str,
     schema,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream with a fixed schema.
 
     ``file_glob`` picks files by name; ``max_files_per_trigger`` bounds the
-    size of each micro-batch.
+    size of each micro-batch, so a first run works through a backlog in steps.
     """
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
 
 
 def _start(
@@ -133,10 +139,8 @@ def start_log_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint:
     write_bad = _batch_partitions(quarantine, [])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         write_rows(log_lines.parse_log_lines(batch), batch_id)
         write_bad(log_lines.malformed_lines(batch), batch_id)
-        batch.unpersist()
 
     return _start(lines, "append", on_batch, checkpoint, until_caught_up)
 
@@ -144,7 +148,7 @@ def start_log_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint:
 def read_ingested_stream(spark: SparkSession, table: str) -> DataFrame:
     """The typed log rows written by :func:`start_log_ingest`."""
     schema = StructType(INGESTED_LOG.fields + [StructField("batch_id", LongType())])
-    return spark.read.schema(schema).parquet(table).select("log_file", "line_no", *LOG_FIELDS)
+    return with_empty_date(spark.read.schema(schema).parquet(table)).select("log_file", "line_no", *LOG_FIELDS)
 
 
 def start_advertiser_detail(
@@ -161,58 +165,66 @@ def start_advertiser_detail(
     write_rows = _batch_partitions(f"{out}/rows", [])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         write_text(batch.select("value"), batch_id)
         write_rows(batch, batch_id)
-        batch.unpersist()
 
     return _start(kept, "append", on_batch, checkpoint, until_caught_up)
 
 
-def _run_dir(spark: SparkSession, name: str) -> str:
-    return work_dir(spark, f"{name}-{uuid.uuid4().hex}")
+def _run_dir(spark: SparkSession, name: str, run: str | None) -> str:
+    """The folder of a stream's checkpoint and results: ``run``, where an
+    earlier call stopped, or a new one."""
+    return run or work_dir(spark, f"{name}-{uuid.uuid4().hex}")
+
+
+def _table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """A table of a data folder as a stream, whether it is one file or a
+    folder of part files. The path is a pattern, which matches either."""
+    return file_stream(spark, f"{data_dir.rstrip('/')}/{name}.parque[t]", schema)
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_stream(spark, data_dir, AD_LOG, file_glob="ad_log.parquet")
+    return _table_stream(spark, data_dir, "ad_log", AD_LOG)
 
 
 def _raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_stream(spark, data_dir, AD_LOG_LINES, file_glob="ad_log_lines.parquet")
+    return _table_stream(spark, data_dir, "ad_log_lines", AD_LOG_LINES)
 
 
-def daily_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_metrics_stream(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Stream the log of a data folder into a daily metrics table until it
     has caught up, and return the table."""
-    run = _run_dir(spark, "daily-metrics-stream")
+    run = _run_dir(spark, "daily-metrics-stream", run)
     start_daily_metrics(_events(spark, data_dir), f"{run}/table", f"{run}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/table").select("date", "pv", "click", "click_rate")
 
 
-def terminal_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def terminal_report_stream(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Stream the log into a terminal report until caught up; return it."""
-    run = _run_dir(spark, "terminal-report-stream")
+    run = _run_dir(spark, "terminal-report-stream", run)
     start_terminal_report(_events(spark, data_dir), f"{run}/table", f"{run}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/table")
 
 
-def area_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_report_stream(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Stream the log into a per-day, per-area report until caught up."""
-    run = _run_dir(spark, "area-report-stream")
+    run = _run_dir(spark, "area-report-stream", run)
     for q in start_area_report(_events(spark, data_dir), f"{run}/table", f"{run}/checkpoint"):
         q.awaitTermination()
     return read_area_report(spark, f"{run}/table")
 
 
-def ad_log_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_log_ingest_stream(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Stream raw log lines into the typed log table until caught up."""
-    run = _run_dir(spark, "ad-log-ingest-stream")
+    run = _run_dir(spark, "ad-log-ingest-stream", run)
     start_log_ingest(_raw_lines(spark, data_dir), f"{run}/table", f"{run}/quarantine", f"{run}/checkpoint").awaitTermination()
     return read_ingested_stream(spark, f"{run}/table")
 
 
-def advertiser_detail_stream(spark: SparkSession, data_dir: str, advertiser: str = DEFAULT_ADVERTISER) -> DataFrame:
+def advertiser_detail_stream(
+    spark: SparkSession, data_dir: str, advertiser: str = DEFAULT_ADVERTISER, run: str | None = None
+) -> DataFrame:
     """Stream one advertiser's well-formed raw lines out until caught up."""
-    run = _run_dir(spark, "advertiser-detail-stream")
+    run = _run_dir(spark, "advertiser-detail-stream", run)
     start_advertiser_detail(_raw_lines(spark, data_dir), f"{run}/out", f"{run}/checkpoint", advertiser).awaitTermination()
-    return spark.read.parquet(f"{run}/out/rows").select("log_file", "line_no", "value")
+    return spark.read.schema(AD_LOG_LINES).parquet(f"{run}/out/rows").select("log_file", "line_no", "value")

@@ -13,6 +13,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from adpulse.session import RECOMMENDED_CONF
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -20,17 +22,18 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = (
+    builder = (
         SparkSession.builder.master("local[*]")
         .appName("adpulse-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="adpulse-checkpoints-"))
     )
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="adpulse-checkpoints-"))
     yield session
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adpulse.operators import aggregates as agg
 from adpulse.operators.joins import join_area_reports
 from adpulse.plans import area_reports, documents, line_jobs, log_reports
-from adpulse.schemas import DAILY_METRICS
+from adpulse.schemas import AD_LOG, DAILY_METRICS
 from adpulse.sinks.tables import replace_partitions
 from adpulse.sinks.text import write_by_category, write_lines
 from adpulse.sources.reports import metrics_side, read_report_files, tag_report_lines, users_side
@@ -298,21 +298,36 @@ def test_report_files_from_raw_lines(spark, small_dir, scratch):
     assert spark.read.parquet(quarantine).count() == line_jobs.malformed_line_report(spark, small_dir).agg(F.sum("lines")).first()[0]
 
 
-def test_split_bound_covers_the_real_splits(spark, scratch):
-    from adpulse.sources.text import _bytes, split_bound
+def test_no_output_may_hold_the_input(spark, small_dir, scratch):
+    data = os.path.join(scratch, "data")
+    read_table(spark, small_dir, "ad_log_lines").write.parquet(f"{data}/ad_log_lines.parquet")
+    before = sorted(os.listdir(f"{data}/ad_log_lines.parquet"))
+    out = os.path.join(scratch, "out")
+    working = spark._jvm.java.lang.System.getProperty("user.dir")
+    for held in (data, f"file:{data}", f"file://{data}/ad_log_lines.parquet", os.path.relpath(data, working)):
+        with pytest.raises(ValueError):
+            line_jobs.write_daily_metrics_from_lines(spark, data, out, held)
+        with pytest.raises(ValueError):
+            line_jobs.write_daily_metrics_from_lines(spark, data, held, out)
+    with pytest.raises(ValueError):
+        line_jobs.write_daily_metrics_from_lines(spark, data, out, f"{out}/bad")
+    assert sorted(os.listdir(f"{data}/ad_log_lines.parquet")) == before and not os.path.exists(out)
 
-    assert [_bytes(v) for v in ("134217728b", "4096", "128m", "1g", "64MB")] == [134217728, 4096, 128 << 20, 1 << 30, 64 << 20]
-    for i, size in enumerate((10, 5000, 20000)):
-        with open(os.path.join(scratch, f"f{i}.txt"), "w", encoding="utf-8") as f:
-            f.write("xxxxxxxxx\n" * (size // 10 + 1))
-    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
-        bound = split_bound(spark, [scratch], None, False)
-        blocks = spark.read.text(scratch).select("_metadata.file_path", "_metadata.file_block_start").distinct().count()
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
-    assert 3 < blocks <= bound
+
+def test_fewer_buckets_replace_more(spark, small_dir, scratch):
+    out = os.path.join(scratch, "buckets")
+    for n in (3, 2):
+        area_reports.write_pv_bucket_sort(spark, small_dir, out, n=n)
+    assert sorted(d for d in os.listdir(out) if d.startswith("bucket=")) == ["bucket=0", "bucket=1"]
+
+
+def test_empty_devices_and_file_days_without_view_type_count(spark):
+    """Made-up rows: one device without a name, one day without view types."""
+    row = ("1", "a", "5", "1", "100", "1.1", None, "", "20190101", "/logs/h/ad_20190101.txt")
+    log = spark.createDataFrame([row], AD_LOG)
+    assert agg.approx_distinct_devices(log, "date", "n").first()["n"] == 1.0
+    by_day = log.withColumn("file_day", F.lit("20190101"))
+    assert agg.terminal_rows(agg.terminal_counts(by_day, by=["file_day"]), by=["file_day"]).count() == 4
 
 
 def test_advertiser_detail_by_day_folders(spark, small_dir, scratch):

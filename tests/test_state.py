@@ -29,7 +29,7 @@ def test_ingest_rerun_replaces_rows(spark, odd_dir, scratch):
     line_jobs.ingest_lines(lines.where(F.col("log_file") == one_file), table, quarantine)
     loaded = line_jobs.read_ingested(spark, table)
     assert _rows(loaded) == _rows(log_lines.parse_log_lines(lines))
-    bad = spark.read.parquet(quarantine)
+    bad = line_jobs.read_quarantine(spark, table, quarantine)
     assert bad.count() == log_lines.malformed_lines(lines).count()
     assert set(bad.columns) >= {"log_file", "line_no", "value", "reason"}
 
@@ -127,11 +127,39 @@ def test_stream_stopped_mid_way_resumes(spark, odd_dir, scratch):
     assert _rows(result) == _rows(agg.daily_metrics(log))
 
 
-def test_ingest_by_file_day(spark, odd_dir, scratch):
-    lines = read_table(spark, odd_dir, "ad_log_lines")
-    table, quarantine = os.path.join(scratch, "log"), os.path.join(scratch, "bad")
-    line_jobs.ingest_lines(lines, table, quarantine, rerun_unit="file_day")
-    day = sorted(r[0] for r in lines.select(file_day("log_file")).distinct().collect())[0]
-    line_jobs.ingest_lines(lines.where(file_day("log_file") == day), table, quarantine, rerun_unit="file_day")
-    assert _rows(line_jobs.read_ingested(spark, table, "file_day")) == _rows(log_lines.parse_log_lines(lines))
-    assert any("/file_day=" in f for f in spark.read.parquet(table).inputFiles())
+def test_corrected_file_replaces_all_of_its_rows(spark, scratch):
+    """A line moves to another day, another becomes well-formed (made-up lines)."""
+    table, bad = os.path.join(scratch, "log"), os.path.join(scratch, "bad")
+    line = "1\ta\t5\t1\t100\t1.1\t1\td\t{}"
+    first = [("f", 1, line.format("20190101")), ("f", 2, "short"), ("g", 1, line.format("20190101"))]
+    line_jobs.ingest_lines(spark.createDataFrame(first, "log_file string, line_no long, value string"), table, bad)
+    second = [("f", 1, line.format("20190102")), ("f", 2, line.format("") + "\tx")]
+    corrected = spark.createDataFrame(second, "log_file string, line_no long, value string")
+    line_jobs.ingest_lines(corrected, table, bad)
+    loaded = line_jobs.read_ingested(spark, table)
+    assert sorted(map(tuple, loaded.select("log_file", "line_no", "date").collect())) == [
+        ("f", 1, "20190102"), ("f", 2, ""), ("g", 1, "20190101"),
+    ]
+    assert line_jobs.read_quarantine(spark, table, bad).count() == 0
+
+
+def test_file_day_without_typed_rows_loses_its_counts(spark, odd_dir, scratch):
+    log = read_table(spark, odd_dir, "ad_log")
+    day = log.select(file_day("log_file").alias("d")).first()[0]
+    batch = log.where(file_day("log_file") == day)
+    partials.apply_log_batch(batch, os.path.join(scratch, "daily"))
+    partials.apply_log_batch(batch.withColumn("view_type", F.lit(None).cast("int")), os.path.join(scratch, "daily"))
+    assert partials.read_daily_table(spark, os.path.join(scratch, "daily")).count() == 0
+
+
+def test_streams_read_folder_tables_and_resume(spark, odd_dir, scratch):
+    data, run = os.path.join(scratch, "data"), os.path.join(scratch, "run")
+    lines, log = read_table(spark, odd_dir, "ad_log_lines"), read_table(spark, odd_dir, "ad_log")
+    lines.repartition(3).write.parquet(f"{data}/ad_log_lines.parquet")
+    log.repartition(3).write.parquet(f"{data}/ad_log.parquet")
+    assert _rows(log_streams.daily_metrics_stream(spark, data, run=f"{run}/daily")) == _rows(agg.daily_metrics(log))
+    assert log_streams.advertiser_detail_stream(spark, data, advertiser="nobody").count() == 0
+    first = log_streams.ad_log_ingest_stream(spark, data, run=f"{run}/log").count()
+    lines.limit(0).union(lines.where("line_no = 1")).write.mode("append").parquet(f"{data}/ad_log_lines.parquet")
+    more = log_lines.parse_log_lines(lines.where("line_no = 1")).count()
+    assert log_streams.ad_log_ingest_stream(spark, data, run=f"{run}/log").count() == first + more
