@@ -105,7 +105,8 @@ def colliding_keys(docs: DataFrame, marks: DataFrame, id_col: str = "doc_id", te
     greatest are. Both are found with partial aggregation, so a text copied
     a million times arrives as one row from each task.
     """
-    shared = marks.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    # Stored, so that the join can split a fingerprint that many documents share.
+    shared = stored(marks.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "shared-fingerprints")
     suspects = marks.join(shared, KEY).select("doc_id", "text_hash", *KEY).distinct()
     texts = docs.select(
         F.col(id_col).alias("id"),
