@@ -7,6 +7,10 @@ lose less under its model than under the background's.
 The vocabulary is a fixed number of hash buckets for words and for pairs of
 neighbours. All documents are counted; the tables keep their size whatever
 the corpus, which makes them fit to broadcast.
+
+Texts stay where they are read. A bitmap of fixed size tells which documents
+may belong to the target set. Comparing ids alone finds the few that it takes
+in wrongly, and their words are subtracted.
 """
 
 from __future__ import annotations
@@ -19,12 +23,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.llm.common import stored
 from adpulse.llm.rolling import PrefixHashes, mixed
 
 BUCKETS = 1 << 20  # for words, and as many for pairs
 PAIR_WEIGHT = 0.6
 SMOOTHING = 0.1
 
+# Bits of the map of target documents: 16 MB in maps of MAP_BITS each.
+ID_BITS = 1 << 27
+MAP_BITS = 1 << 15
+
 _BLOCK = 1 << 14  # counts that travel together
 _STRETCH = 1 << 20  # bytes hashed at once
 
@@ -78,29 +87,49 @@ class HashedModel:
         return -np.log(weight * share + (1 - weight) * self.shares[words])
 
 
-def count_tokens(docs: DataFrame, buckets: int = BUCKETS) -> list[tuple[HashedModel, HashedModel]]:
-    """For each ``fold`` (0 or 1), models of its ``target`` rows and of all its
-    rows. Words that the target rows hold at least twice are the vocabulary of
-    both.
+def maybe_in(rows: DataFrame, ids: DataFrame, seed: int) -> DataFrame:
+    """``rows`` with ``found``: true if their ``doc_id`` is in ``ids``, and for
+    few others, which depend on ``seed``.
+
+    The map that is broadcast has ``ID_BITS`` bits, however many ids there are.
+    """
+    place = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(ID_BITS)).alias("place")
+    number = F.expr(f"place div {MAP_BITS}")
+    maps = (
+        ids.select(place)
+        .select(number.alias("map"), (F.col("place") % MAP_BITS).alias("bit"))
+        .repartition("map")
+        .groupBy("map")
+        .agg(F.bitmap_construct_agg("bit").alias("bits"))
+    )
+    byte = f"cast(conv(hex(substring(bits, cast(place % {MAP_BITS} div 8 as int) + 1, 1)), 16, 10) as int)"
+    found = F.expr(f"doc_id IS NOT NULL AND coalesce(getbit({byte}, cast(place % 8 as int)) = 1, false)")
+    placed = rows.select("*", place).join(F.broadcast(maps), number == F.col("map"), "left")
+    return placed.select(*rows.columns, found.alias("found"))
+
+
+def token_counts(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
+    """Counts by ``fold`` (0 or 1), set (rows with ``found``, all rows), kind
+    (words, pairs) and bucket.
 
     Each task adds up its documents; the sums travel in blocks of buckets,
-    each of which is added up on its own.
+    each of which is added up on its own, in the smallest type that holds them.
     """
     block_size = min(_BLOCK, buckets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 2, 2, buckets), dtype=np.int32)
         for batch in batches:
-            for text, target, fold in zip(*batch.columns):
+            for text, found, fold in zip(*batch.columns):
                 own = counts[fold.as_py()]
                 for tokens in token_buckets(text.as_py(), buckets):
                     for kind in (0, 1):
                         np.add.at(own[1, kind], tokens[kind], 1)
-                        if target.as_py():
+                        if found.as_py():
                             np.add.at(own[0, kind], tokens[kind], 1)
         for block, part in enumerate(counts.reshape(-1, block_size)):
             if part.any():
-                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": pa.array([part.astype(np.int64).tobytes()], pa.binary())})
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": pa.array([_packed(part)], pa.binary())})
 
     def add(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
@@ -109,15 +138,32 @@ def count_tokens(docs: DataFrame, buckets: int = BUCKETS) -> list[tuple[HashedMo
                 part = np.frombuffer(part, dtype=np.int64)
                 sums[block] = sums[block] + part if block in sums else part
         if sums:
-            yield pd.DataFrame({"block": list(sums), "counts": [s.tobytes() for s in sums.values()]})
+            yield pd.DataFrame({"block": list(sums), "counts": [_packed(s) for s in sums.values()]})
 
-    parts = docs.select("text", "target", "fold").mapInArrow(count, "block int, counts binary")
+    parts = docs.select("text", "found", "fold").mapInArrow(count, "block int, counts binary")
     counts = np.zeros((8 * buckets // block_size, block_size), dtype=np.int64)
     # One row for each block: the tables' fixed size, whatever was counted.
     for row in parts.repartition("block").mapInPandas(add, "block int, counts binary").toLocalIterator():
-        counts[row["block"]] = np.frombuffer(row["counts"], dtype=np.int64)
+        counts[row["block"]] = np.frombuffer(row["counts"], dtype=f"u{len(row['counts']) // block_size}")
+    return counts.reshape(2, 2, 2, buckets)
+
+
+def _packed(counts: np.ndarray) -> bytes:
+    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
+
+def fit(docs: DataFrame, target_ids: DataFrame, buckets: int = BUCKETS) -> list[tuple[HashedModel, HashedModel]]:
+    """For each fold, models of the documents in ``target_ids`` and of all.
+
+    Both tables have ``doc_id``. Words that the target documents hold at least
+    twice are the vocabulary of both models.
+    """
+    counts = token_counts(maybe_in(docs, target_ids, seed=0), buckets)
+    suspects = maybe_in(docs.select("doc_id"), target_ids, seed=0).filter("found").select("doc_id").distinct()
+    wrong = stored(suspects.join(target_ids, "doc_id", "left_anti"), "not-targets")
+    counts[:, 0] -= token_counts(maybe_in(docs, wrong, seed=1).filter("found").join(wrong, "doc_id", "left_semi"), buckets)[:, 0]
     models = []
-    for target, everything in counts.reshape(2, 2, 2, buckets):
+    for target, everything in counts:
         known = target[0] > 1
         models.append((HashedModel(*target, known), HashedModel(*everything, known)))
     return models
@@ -139,9 +185,8 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_i
     """
     source = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     source = source.withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int"))
-    wanted = target_ids.select(F.col(target_ids.columns[0]).alias("target_id")).distinct()
-    marked = source.join(wanted, F.col("doc_id") == F.col("target_id"), "left").withColumn("target", F.col("target_id").isNotNull())
-    shared = docs.sparkSession.sparkContext.broadcast(count_tokens(marked, buckets))
+    wanted = target_ids.select(F.col(target_ids.columns[0]).cast(source.schema["doc_id"].dataType).alias("doc_id")).distinct()
+    shared = docs.sparkSession.sparkContext.broadcast(fit(source, wanted, buckets))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         halves = shared.value

@@ -275,6 +275,22 @@ def test_scores_tell_held_out_texts_like_the_target(spark):
     assert all(abs(r["score"]) < 20 for r in none)
 
 
+@pytest.mark.parametrize("id_bits", [8, 64, scoring.ID_BITS])
+def test_target_counts_are_exact_however_crowded_the_map(spark, monkeypatch, id_bits):
+    monkeypatch.setattr(scoring, "ID_BITS", id_bits)
+    texts = [f"w{i % 7} w{i % 5} both" for i in range(120)]
+    docs = table(spark, [*texts, "null id"], [*range(120), None]).selectExpr("doc_id", "CAST(text AS binary) AS text", "CAST(doc_id % 2 IS NOT NULL AND doc_id % 2 = 1 AS int) AS fold")
+    wanted = spark.range(0, 60, 3).withColumnRenamed("id", "doc_id")
+    models = scoring.fit(docs, wanted, buckets=1 << 10)
+    for fold, (target, everything) in enumerate(models):
+        for model, ids in ((target, range(fold and 3, 60, 6)), (everything, range(fold, 120, 2))):
+            expected = np.zeros(1 << 10)
+            for text in [*(texts[i] for i in ids), *(["null id"] if model is everything and not fold else [])]:
+                for words, _ in scoring.token_buckets(text.encode(), 1 << 10):
+                    np.add.at(expected, words, 1)
+            assert (model.words == expected).all()
+
+
 def test_filters_keep_all_columns(spark, odd_texts, odd_dir):
     benchmark = read_table(spark, odd_dir, "benchmark")
     for kept in (
