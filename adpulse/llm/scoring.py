@@ -135,7 +135,7 @@ def token_counts(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for rows in blocks:
             for block, part in zip(rows["block"], rows["counts"]):
-                part = np.frombuffer(part, dtype=np.int64)
+                part = np.frombuffer(part, dtype=f"u{len(part) // block_size}").astype(np.int64)
                 sums[block] = sums[block] + part if block in sums else part
         if sums:
             yield pd.DataFrame({"block": list(sums), "counts": [_packed(s) for s in sums.values()]})
