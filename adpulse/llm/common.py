@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,3 +39,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Each document as ``row``, with its ``text`` and, as ``doc_id``, its id
+    together with a hash of the text: documents that share an id, or have
+    none, are told apart by what they say."""
+    text_hash = F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
+    return docs.select(F.struct("doc_id", text_hash.alias("text_hash")).alias("doc_id"), "text", F.struct("*").alias("row"))
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id``, as ``keyed_rows`` gives it,
+    is in ``dropped``; all columns unchanged."""
+    return keyed_rows(docs).select("doc_id", "row").join(dropped.select("doc_id"), "doc_id", "left_anti").select("row.*")

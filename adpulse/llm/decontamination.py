@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.llm.common import keyed_rows, without
+
 WINDOW = 13
 
 # A document is contaminated if passages make up one word in this many.
@@ -241,6 +243,4 @@ def find_passages(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage: int = COVERAGE) -> DataFrame:
     """``docs`` without the contaminated ones, all columns unchanged."""
-    found = find_passages(docs, benchmark, window, coverage).filter("contaminated").select(F.col("doc_id").alias("dropped_id"))
-    row = docs.select(F.struct("*").alias("row"))
-    return row.join(found, F.col("row.doc_id").eqNullSafe(F.col("dropped_id")), "left_anti").select("row.*")
+    return without(docs, find_passages(keyed_rows(docs), benchmark, window, coverage).filter("contaminated"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.common import stored
+from adpulse.llm.common import keyed_rows, stored, without
 
 # Two primes below 2**31 and a base for each. A chunk of 2**14 bytes keeps
 # the sums of a chunk below 2**53, where float arithmetic is exact.
@@ -147,8 +147,15 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_equal_texts(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns
-    unchanged."""
-    dropped = equal_texts(docs).filter("not kept").select(F.col("doc_id").alias("dropped_id"))
-    row = docs.select(F.struct("*").alias("row"))
-    return row.join(dropped, F.col("row.doc_id") == F.col("dropped_id"), "left_anti").select("row.*")
+    """``docs`` with one row of each group of equal texts, all columns
+    unchanged.
+
+    The row with the greatest id stays; of rows that repeat it, one.
+    """
+    found = stored(equal_texts(keyed_rows(docs)).select("doc_id", "kept"), "text-decisions")
+    repeated = stored(
+        found.filter("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("doc_id"), "repeated-rows"
+    )
+    copies = keyed_rows(docs).join(repeated, "doc_id", "left_semi")
+    one_each = copies.groupBy("doc_id").agg(F.max_by("row", F.to_json("row")).alias("row")).select("row.*")
+    return without(docs, found.filter("not kept").select("doc_id").union(repeated)).union(one_each)

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.llm.common import keyed_rows, without
+
 ORDER = 4
 DISCOUNT = 0.75
 UNKNOWN = "und"
@@ -253,6 +255,4 @@ def identify(docs: DataFrame, models: LanguageModels, id_col: str = "doc_id", te
 
 def drop_rejected(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """``docs`` without those that no language accepts, all columns unchanged."""
-    rejected = identify(docs, models).filter("not accepted").select(F.col("doc_id").alias("rejected_id"))
-    row = docs.select(F.struct("*").alias("row"))
-    return row.join(rejected, F.col("row.doc_id").eqNullSafe(F.col("rejected_id")), "left_anti").select("row.*")
+    return without(docs, identify(keyed_rows(docs), models).filter("not accepted"))

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.common import stored
+from adpulse.llm.common import keyed_rows, stored, without
 from adpulse.llm.components import components
 
 BITS = 64
@@ -258,7 +258,5 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, distance: int = 3, words_each: int = 3) -> DataFrame:
     """``docs`` with the document of the least id of each group of
-    near-duplicates, all columns unchanged."""
-    dropped = near_duplicates(docs, distance, words_each).filter("doc_id != component_id").select(F.col("doc_id").alias("dropped_id"))
-    row = docs.select(F.struct("*").alias("row"))
-    return row.join(dropped, F.col("row.doc_id") == F.col("dropped_id"), "left_anti").select("row.*")
+    near-duplicates, all columns unchanged. Rows that repeat it stay too."""
+    return without(docs, near_duplicates(keyed_rows(docs), distance, words_each).filter("doc_id != component_id"))

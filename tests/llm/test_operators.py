@@ -280,6 +280,7 @@ def test_target_counts_are_exact_however_crowded_the_map(spark, monkeypatch, id_
     monkeypatch.setattr(scoring, "ID_BITS", id_bits)
     texts = [f"w{i % 7} w{i % 5} both" for i in range(120)]
     docs = table(spark, [*texts, "null id"], [*range(120), None]).selectExpr("doc_id", "CAST(text AS binary) AS text", "CAST(doc_id % 2 IS NOT NULL AND doc_id % 2 = 1 AS int) AS fold")
+    docs = docs.repartition(3)  # so that counts of several tasks are added up
     wanted = spark.range(0, 60, 3).withColumnRenamed("id", "doc_id")
     models = scoring.fit(docs, wanted, buckets=1 << 10)
     for fold, (target, everything) in enumerate(models):
@@ -291,6 +292,18 @@ def test_target_counts_are_exact_however_crowded_the_map(spark, monkeypatch, id_
             assert (model.words == expected).all()
 
 
+def test_documents_that_share_an_id_are_judged_one_by_one(spark):
+    clean = "a text that nothing else repeats and that no benchmark item holds"
+    passage = " ".join(f"q{i}" for i in range(20))
+    docs = table(spark, [clean, "Copied", "copied", passage, clean, "copied", "none has an id"], [1, 1, 2, 1, 1, 2, None])
+    benchmark = spark.createDataFrame([("i", passage)], "item_id string, text string")
+    left = exact_dedup.drop_equal_texts(docs)
+    same(pairs(left), [(1, clean), (2, "copied"), (1, passage), (None, "none has an id")])
+    same(pairs(decontamination.drop_contaminated(left, benchmark)), [(1, clean), (2, "copied"), (None, "none has an id")])
+    same(pairs(simhash.drop_near_duplicates(left)), pairs(left))
+    assert left.schema == docs.schema
+
+
 def test_filters_keep_all_columns(spark, odd_texts, odd_dir):
     benchmark = read_table(spark, odd_dir, "benchmark")
     for kept in (
