@@ -22,12 +22,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.functions.text import float_text, tsv_line
-from adpulse.plans import area_reports, documents, line_jobs, log_reports, partials
+from adpulse.plans import area_reports, audiences, documents, line_jobs, log_reports, partials
 from adpulse.session import build_session
 from adpulse.sinks.text import refuse_input_overlap, write_lines
 from adpulse.streaming import log_streams
 
-MODULES = (log_reports, line_jobs, area_reports, partials, documents, log_streams)
+MODULES = (log_reports, audiences, line_jobs, area_reports, partials, documents, log_streams)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
