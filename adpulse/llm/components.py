@@ -25,6 +25,13 @@ def _linked_to_least(links: DataFrame, both_ways: bool) -> DataFrame:
     return moved.filter("a != b").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether each node hangs on a root that hangs on no other node."""
+    ends = links.selectExpr("stack(2, a, 1, b, 0) AS (node, hangs)")
+    nodes = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.count(F.lit(1)).alias("links"))
+    return not nodes.filter("hangs > 0 AND links > 1").count()
+
+
 def components(links: DataFrame) -> DataFrame:
     """The least node that each linked node can reach, as ``node, root``.
 
@@ -36,10 +43,6 @@ def components(links: DataFrame) -> DataFrame:
     current = stored(
         links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
     )
-    before = None
-    while True:
-        state = current.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if state == before or not state[0]:
-            return current.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = state
+    while not _settled(current):
         current = stored(_linked_to_least(_linked_to_least(current, True), False), "links")
+    return current.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -163,7 +163,12 @@ def probe_masks(parts: list[list[int]], thresholds: list[int]) -> list[int]:
 
 
 def _links_within(members: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
-    """Links that connect the members as all pairs within ``distance`` would."""
+    """Links that connect the members as all pairs within ``distance`` would.
+
+    Each member is linked to the least one it can reach, not to its neighbours:
+    short paths leave little to do when links of several buckets are joined.
+    """
+    members = np.sort(members)
     unsigned = members.view(np.uint64)  # of signed numbers, the bits of the absolute value would count
     near = np.bitwise_count(unsigned[:, None] ^ unsigned[None, :]) <= distance
     waiting = np.ones(len(members), dtype=bool)
@@ -172,11 +177,10 @@ def _links_within(members: np.ndarray, distance: int) -> Iterator[tuple[int, int
             continue
         waiting[start], reached = False, [start]
         while reached:
-            at = reached.pop()
-            found = np.flatnonzero(near[at] & waiting)
+            found = np.flatnonzero(near[reached.pop()] & waiting)
             waiting[found] = False
             reached.extend(found)
-            yield from ((int(members[at]), int(members[x])) for x in found)
+            yield from ((int(members[x]), int(members[start])) for x in found)
 
 
 def _crowded_links(prints: DataFrame, distance: int) -> DataFrame:
@@ -207,10 +211,10 @@ def _crowded_links(prints: DataFrame, distance: int) -> DataFrame:
 
 
 def near_links(prints: DataFrame, distance: int = 3, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Links ``a, b`` that connect distinct fingerprints within ``distance``.
+    """Links ``a, b`` that connect fingerprints as all pairs within ``distance``
+    would; ``a`` and ``b`` themselves can lie further apart.
 
-    They span the same components as all such pairs would. Candidates are
-    verified on their 64 bits. Members of buckets over ``bucket_rows`` are
+    Candidates are verified on their 64 bits. Members of buckets over ``bucket_rows`` are
     linked by the values between them, so no task compares a large group in
     pairs.
     """

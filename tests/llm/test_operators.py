@@ -114,6 +114,27 @@ def test_near_links_lose_no_group(spark, bucket_rows):
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected.values()))
 
 
+@pytest.mark.parametrize(
+    "links",
+    [
+        [],
+        [(1, 1)],
+        [(2, 1), (3, 1), (1, 2), (5, 4)],
+        [(i, i + 1) for i in range(40)],
+        [(a, b) for a, b in np.random.default_rng(3).integers(0, 90, (60, 2)).tolist()],
+    ],
+    ids=["none", "loop", "stars", "path", "random"],
+)
+def test_components_hang_on_their_least_node(spark, links):
+    root = {n: n for link in links for n in link if link[0] != link[1]}
+    for _ in root:
+        for a, b in links:
+            if a != b:
+                root[a] = root[b] = min(root[a], root[b])
+    found = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {n: r for n, r in root.items() if n != r}
+
+
 def _plain_passages(rows, items, window):
     windows = defaultdict(set)
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
