@@ -289,28 +289,51 @@ def test_scores_tell_held_out_texts_like_the_target(spark):
     texts = [" ".join(rng.choices(kinds[i % 2], k=50)) for i in range(200)]
     docs = table(spark, [*texts, None, "...", ""])
     wanted = spark.createDataFrame([(i,) for i in range(0, 100, 2)] * 2 + [(999,)], "doc_id long")
-    scores = {r["doc_id"]: r for r in scoring.score_documents(docs, wanted, buckets=1 << 14).collect()}
+    scores = {r["doc_id"]: r for r in scoring.score_documents(docs, wanted).collect()}
     assert max(scores[i]["score"] for i in range(100, 200, 2)) < min(scores[i]["score"] for i in range(101, 200, 2))
     assert scores[0]["n_tokens"] == 50 and all(scores[i]["score"] is None for i in (200, 201, 202))
-    none = scoring.score_documents(docs, wanted.limit(0), buckets=1 << 14).filter("score IS NOT NULL").collect()
+    none = scoring.score_documents(docs, wanted.limit(0)).filter("score IS NOT NULL").collect()
     assert all(abs(r["score"]) < 20 for r in none)
 
 
-@pytest.mark.parametrize("id_bits", [8, 64, scoring.ID_BITS])
-def test_target_counts_are_exact_however_crowded_the_map(spark, monkeypatch, id_bits):
-    monkeypatch.setattr(scoring, "ID_BITS", id_bits)
-    texts = [f"w{i % 7} w{i % 5} both" for i in range(120)]
-    docs = table(spark, [*texts, "null id"], [*range(120), None]).selectExpr("doc_id", "CAST(text AS binary) AS text", "CAST(doc_id % 2 IS NOT NULL AND doc_id % 2 = 1 AS int) AS fold")
-    docs = docs.repartition(3)  # so that counts of several tasks are added up
-    wanted = spark.range(0, 60, 3).withColumnRenamed("id", "doc_id")
-    models = scoring.fit(docs, wanted, buckets=1 << 10)
-    for fold, (target, everything) in enumerate(models):
-        for model, ids in ((target, range(fold and 3, 60, 6)), (everything, range(fold, 120, 2))):
-            expected = np.zeros(1 << 10)
-            for text in [*(texts[i] for i in ids), *(["null id"] if model is everything and not fold else [])]:
-                for words, _ in scoring.token_buckets(text.encode(), 1 << 10):
-                    np.add.at(expected, words, 1)
-            assert (model.words == expected).all()
+def _plain_scores(rows, wanted):
+    """Both losses of each document, by dictionaries of exact counts."""
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", t.translate(LOWER))
+    counts = [[(Counter(), Counter()) for _ in "tb"] for _ in range(2)]
+    for i, text, fold in rows:
+        words = split(text)
+        for own in counts[fold][0 if i in wanted else 1 :]:
+            own[0].update(words)
+            own[1].update(zip(words, words[1:]))
+    vocabularies = [{w for w, n in target[0].items() if n > 1} for target, _ in counts]
+    totals = [[(single.total(), sum(n for w, n in single.items() if w not in known)) for single, _ in models] for models, known in zip(counts, vocabularies)]
+    for i, text, fold in rows:
+        words, losses, known = split(text), [], vocabularies[1 - fold]
+        for (single, double), (total, unknown) in zip(counts[1 - fold], totals[1 - fold]):
+            loss = 0
+            for before, word in zip([None, *words], words):
+                share = ((single[word] if word in known else unknown) + 0.1) / (total + 0.1 * (len(known) + 1))
+                loss -= np.log(0.6 * double[before, word] / single[before] + 0.4 * share if single[before] else share)
+            losses.append(loss / len(words) if words else None)
+        yield i, len(words), *losses
+
+
+@pytest.mark.parametrize("id_bits, chunk_words, part_keys, stretch", [(8, 1 << 21, 1 << 20, 1 << 20), (scoring.ID_BITS, 4000, 5000, 200)])
+def test_scores_come_from_exact_counts(spark, odd_dir, monkeypatch, id_bits, chunk_words, part_keys, stretch):
+    """Made-up texts whose words and pairs outnumber any small table."""
+    for name, value in (("ID_BITS", id_bits), ("CHUNK_WORDS", chunk_words), ("PART_KEYS", part_keys), ("_STRETCH", stretch)):
+        monkeypatch.setattr(scoring, name, value)
+    rng = random.Random(4)
+    texts = [" ".join(f"W{int(rng.paretovariate(0.6)) % 50_000}" for _ in range(rng.randint(0, 60))) for _ in range(300)]
+    made = table(spark, [*texts, "w1 W2, w1 é", "", texts[0]], [*range(300), None, 300, 0]).repartition(3)
+    for docs in (made, read_table(spark, odd_dir, "documents")):
+        wanted = docs.select("doc_id").filter("doc_id % 3 = 0")
+        rows = [(r[0], r[1] or "", r[2]) for r in docs.select("doc_id", "text", F.expr("pmod(xxhash64(doc_id), 2)")).collect()]
+        order = lambda r: (str(r[0]), r[1], r[2] or 0)
+        expected = sorted(_plain_scores(rows, {r[0] for r in wanted.collect()}), key=order)
+        found = sorted((tuple(r)[:4] for r in scoring.score_documents(docs, wanted).collect()), key=order)
+        assert [(*r[:2], r[2] is None, r[3] is None) for r in found] == [(*r[:2], not r[1], not r[1]) for r in expected]
+        assert [x for r in found if r[1] for x in r[2:]] == pytest.approx([x for r in expected if r[1] for x in r[2:]], rel=1e-9)
 
 
 def test_documents_that_share_an_id_are_judged_one_by_one(spark):
