@@ -1,8 +1,8 @@
 """Finding credentials in texts, and telling live ones from copied examples.
 
-Patterns find the candidates. How many owners and repositories hold the same
-value then separates them: an example from a manual is copied widely, while a
-live credential stays with its owner.
+Patterns find the candidates. How many owners hold the same value then
+separates them: an example from a manual is copied widely, while a live
+credential stays with its owner, in however many repositories.
 """
 
 from __future__ import annotations
@@ -74,10 +74,13 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def ownership(found: DataFrame) -> DataFrame:
     """How many repositories and owners hold each candidate value.
 
-    A missing repository or owner counts as one of its own. Rows shrink to
-    one for each value and place before they are counted.
+    A missing repository counts as one of its own, and where the owner is
+    missing, each repository has another. Rows shrink to one for each value
+    and place before they are counted.
     """
-    held = found.select(F.explode("spans.hash").alias("hash"), F.coalesce("repository", F.lit("")).alias("repository"), F.coalesce("owner", F.lit("")).alias("owner")).distinct()
+    repository = F.coalesce("repository", F.lit(""))
+    owner = F.struct(F.coalesce("owner", F.lit("")), F.when(F.col("owner").isNull(), repository).otherwise(""))
+    held = found.select(F.explode("spans.hash").alias("hash"), repository.alias("repository"), owner.alias("owner")).distinct()
     return held.groupBy("hash").agg(F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners"))
 
 
@@ -97,7 +100,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     listed; other columns are not read; an empty table gives an empty result.
     """
     found = stored(candidates(docs, id_col, text_col, repository_col, owner_col), "secret-candidates")
-    private = ownership(found).filter("owners = 1 AND repositories = 1").select("hash")
+    private = ownership(found).filter("owners = 1").select("hash")
     live = (
         found.select("doc_id", "text_hash", F.explode("spans").alias("s"))
         .filter("s.mixed")

@@ -237,6 +237,15 @@ def test_secrets(spark, odd_dir):
     assert live[4] == 1 and live[5] == 0 and live[6] == 0  # the last two share a value
 
 
+def test_secrets_of_one_owner_are_live_in_all_repositories(spark):
+    """Made-up credentials."""
+    held = [("token=9aJ8sdk2LQ0x", "r1", "a"), ("token=9aJ8sdk2LQ0x", "r2", "a"), ("token=zK3j2l9Qx7", "r1", "a"), ("token=zK3j2l9Qx7", "r3", "b")]
+    held += [("token=Wm4t8Yb1Ze", "r1", None), ("token=Wm4t8Yb1Ze", "r2", None), ("token=Hn5c7Rv2Kd", "r2", None)]
+    docs = spark.createDataFrame([(i, *h) for i, h in enumerate(held)], "doc_id long, text string, repository string, owner string")
+    found = secrets.scan_secrets(docs, repository_col="repository", owner_col="owner").collect()
+    assert [r["n_live"] for r in sorted(found)] == [1, 1, 0, 0, 0, 0, 1]
+
+
 def test_shards_are_even_whole_and_gapless(spark, odd_dir, odd_texts):
     docs = read_table(spark, odd_dir, "documents")
     crowd = table(spark, ["the same text"] * 500 + [f"text {i}" for i in range(500)])
