@@ -11,11 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import decontamination, exact_dedup, language, repeats, scoring, secrets, sharding, simhash, tokens, warc
+from adpulse.llm import decontamination, exact_dedup, language, repeats, scoring, secrets, sharding, simhash, token_files, tokens, warc
 from adpulse.llm.common import new_folder
 from adpulse.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 2
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +93,16 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_token_files(spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to binary files and list the
+    documents as read back from them.
+
+    ``folder`` defaults to a new one in the session's shared folder.
+    """
+    folder = folder or new_folder(spark, "token-ids")
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+        tokenizer = file.read()
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer, END_ID)
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
