@@ -11,6 +11,7 @@ beside the files lists them in order.
 from __future__ import annotations
 
 import json
+import os
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -170,13 +171,13 @@ class TextEncoder:
             plain = word.lower() if word.isascii() else word
             stem = plain.rstrip(_MARKS)
             parts[word] = (stem, plain[len(stem) :]) if stem and stem[-1].isascii() and stem[-1].isalnum() else (plain, "")
-        new = list({p for pair in parts.values() for p in pair} - self._known.keys())
+        new = list({p for pair in parts.values() for p in pair}.difference(self._known))
         ids = dict(zip(new, self._encoded(new)))
         find = lambda part: ids[part] if part in ids else self._known[part]
         return ids | {word: find(stem) + find(marks) for word, (stem, marks) in parts.items()}
 
     def _words(self, words: list[str]) -> bytes:
-        new = set(words) - self._known.keys()
+        new = set(words).difference(self._known)
         if not new:
             return b"".join(map(self._known.__getitem__, words))
         ids = self._learn(new)
@@ -205,7 +206,8 @@ class TextEncoder:
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> TextEncoder:
-    """One encoder for all tasks of a worker."""
+    """One encoder for all tasks of a worker, which has one core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TextEncoder(definition)
 
 
