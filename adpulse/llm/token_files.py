@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,14 +33,14 @@ PLANE_BITS = 8
 
 _LEVEL = 3
 _CHARS = 1 << 20  # a longer text is tokenized in stretches
-_KNOWN_BYTES = 160 << 20  # memory for words tokenized before; longer words than this are not kept
-_LONGEST_KNOWN = 64
+_KNOWN_BYTES = 160 << 20  # memory for words tokenized before
 _ENTRY_BYTES = 160
 _BATCH_IDS = 1 << 21
 
 # Characters that str.split() takes for white space and tokenizers do not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _MARKS = ".,;:!?)\"'"
+_SMALL_LETTERS = re.compile("[a-zß-öø-ÿ]+").fullmatch
 
 
 def to_planes(ids: np.ndarray, bits: int = PLANE_BITS) -> list[bytes]:
@@ -146,9 +147,17 @@ class IdFile:
             place += size
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter by which a byte-level model names each byte: its own where
+    that is visible, else one from code point 256 on."""
+    hidden = [b for b in range(256) if b < 0x21 or 0x7F <= b < 0xA1 or b == 0xAD]
+    return {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class TextEncoder:
-    """Tokenizes whole texts with a tokenizer that never joins words across
-    white space, remembering words that come again.
+    """Tokenizes whole texts with a byte-level tokenizer that lower-cases them
+    and keeps words, marks and white space apart, remembering words that come
+    again.
 
     Special tokens are ordinary text.
     """
@@ -156,45 +165,48 @@ class TextEncoder:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
+        self._letters = _byte_letters()
         self._known: dict[str, bytes] = {}
         self._size = 0
 
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """The ids of ``words`` that are not known yet. Marks after a letter or
-        digit are tokens of their own, and basic letters come in lower case."""
-        parts = {}
-        for word in words:
-            plain = word.lower() if word.isascii() else word
-            stem = plain.rstrip(_MARKS)
-            parts[word] = (stem, plain[len(stem) :]) if stem and stem[-1].isascii() and stem[-1].isalnum() else (plain, "")
-        new = list({p for pair in parts.values() for p in pair}.difference(self._known))
-        ids = dict(zip(new, self._encoded(new)))
-        find = lambda part: ids[part] if part in ids else self._known[part]
-        return ids | {word: find(stem) + find(marks) for word, (stem, marks) in parts.items()}
+    def _encoded(self, text: str) -> bytes:
+        """The ids of a text. The model alone takes words of small letters,
+        which is quicker."""
+        if _SMALL_LETTERS(text):
+            ids = [t.id for t in self._model.tokenize(text.encode().decode("latin-1").translate(self._letters))]
+        else:
+            ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _piece(self, text: str) -> bytes:
+        found = self._known.get(text)
+        if found is None:
+            found = self._known[text] = self._encoded(text)
+            self._size += len(text) + _ENTRY_BYTES
+        return found
 
     def _words(self, words: list[str]) -> bytes:
-        new = set(words).difference(self._known)
-        if not new:
-            return b"".join(map(self._known.__getitem__, words))
-        ids = self._learn(new)
         known = self._known
-        joined = b"".join([known[w] if w in known else ids[w] for w in words])
-        kept = {w: i for w, i in ids.items() if len(w) <= _LONGEST_KNOWN}
-        size = sum(map(len, kept)) + _ENTRY_BYTES * len(kept)
-        if self._size + size > _KNOWN_BYTES:
-            self._known, self._size = {}, 0
-        self._known.update(kept)
-        self._size += size
-        return joined
+        new = set(words).difference(known)
+        for word in new:
+            plain = word.lower() if word.isascii() else word
+            stem = plain.rstrip(_MARKS)
+            if stem != plain and stem[-1:].isascii() and stem[-1:].isalnum():
+                known[word] = self._piece(stem) + self._piece(plain[len(stem) :])
+            else:
+                known[word] = self._piece(plain)
+        ids = b"".join(map(known.__getitem__, words))
+        self._size += sum(map(len, new)) + _ENTRY_BYTES * len(new)
+        if self._size > _KNOWN_BYTES:
+            known.clear()
+            self._size = 0
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text as unsigned 32-bit integers."""
         if any(c in text for c in _SEPARATORS):
-            return np.frombuffer(self._encoded([text])[0], dtype="<u4")
+            return np.frombuffer(self._encoded(text), dtype="<u4")
         parts, start = [], 0
         while start < len(text):
             end = text.find(" ", start + _CHARS)
