@@ -183,12 +183,11 @@ class TextEncoder:
         found = self._known.get(text)
         if found is None:
             found = self._known[text] = self._encoded(text)
-            self._size += len(text) + _ENTRY_BYTES
         return found
 
     def _words(self, words: list[str]) -> bytes:
         known = self._known
-        new = set(words).difference(known)
+        new, before = set(words).difference(known), len(known)
         for word in new:
             plain = word.lower() if word.isascii() else word
             stem = plain.rstrip(_MARKS)
@@ -197,7 +196,7 @@ class TextEncoder:
             else:
                 known[word] = self._piece(plain)
         ids = b"".join(map(known.__getitem__, words))
-        self._size += sum(map(len, new)) + _ENTRY_BYTES * len(new)
+        self._size += sum(map(len, new)) + _ENTRY_BYTES * (len(known) - before)
         if self._size > _KNOWN_BYTES:
             known.clear()
             self._size = 0
