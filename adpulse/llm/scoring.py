@@ -35,7 +35,7 @@ SMOOTHING = 0.1
 ID_BITS = 1 << 27
 MAP_BITS = 1 << 15
 
-CHUNK_WORDS = 1 << 19  # words packed together
+CHUNK_WORDS = 1 << 18  # words packed together
 PART_KEYS = 1 << 20  # questions that are added up together
 
 _STRETCH = 1 << 20  # bytes hashed at once
@@ -287,9 +287,11 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_i
     suspects = maybe_in(source.select("doc_id"), wanted, seed=0).filter("found").select("doc_id").distinct()
     wrong = stored(suspects.join(wanted, "doc_id", "left_anti"), "not-targets")
     taken_in = maybe_in(source, wrong, seed=1).filter("found").join(wrong, "doc_id", "left_semi")
+    # Packed in a job of its own, so that no task needs two Python workers.
+    packed_wrong = stored(chunks(taken_in), "packed-words")
 
     parts = (packed.agg(F.sum("n_keys")).first()[0] or 0) // PART_KEYS + 1
-    asked = questions(packed, parts).union(questions(chunks(taken_in), parts, correction=True))
+    asked = questions(packed, parts).union(questions(packed_wrong, parts, correction=True))
     answered = stored(answers(asked), "word-counts")
     sums = np.zeros(12)
     for place, total in answered.filter("chunk IS NULL").select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).collect():
