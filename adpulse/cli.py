@@ -2,6 +2,8 @@
 
     python -m adpulse list
     python -m adpulse run JOB DATA_DIR OUT [--param NAME=VALUE ...] [--format parquet|tsv|job]
+    python -m adpulse reports LOG... --out OUT
+    python -m adpulse areas INPUT... --lookup FILE --out OUT [--start files|joined|named]
 
 A job is any function of the ``adpulse.plans`` and ``adpulse.streaming``
 modules that takes ``(spark, data_dir, ...)``; ``--param`` sets its other
@@ -10,6 +12,11 @@ written to OUT as Parquet, or as headerless TAB-separated lines. With
 ``--format job`` a job that has its own writer (``write_<job>``) writes its
 own layout instead: one folder per category, one file in rank order, a
 quarantine of malformed lines (named with ``--param quarantine=PATH``).
+Jobs on log lines also take text log files: ``text:PATH,PATH`` for DATA_DIR.
+
+``reports`` writes the daily, terminal and area reports of text log files or
+folders of them. ``areas`` ranks each day's areas, from text logs or, with
+``--start``, from the saved report of an earlier step.
 """
 
 from __future__ import annotations
@@ -22,12 +29,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.functions.text import float_text, tsv_line
-from adpulse.plans import area_reports, audiences, documents, line_jobs, log_reports, partials
+from adpulse.plans import area_reports, audiences, documents, line_jobs, log_reports, partials, text_reports
 from adpulse.session import build_session
 from adpulse.sinks.text import refuse_input_overlap, write_lines
+from adpulse.sources.log_lines import read_log_files
+from adpulse.sources.reports import read_lookup_file
 from adpulse.streaming import log_streams
 
-MODULES = (log_reports, audiences, line_jobs, area_reports, partials, documents, log_streams)
+MODULES = (log_reports, audiences, line_jobs, area_reports, partials, documents, text_reports, log_streams)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -94,7 +103,16 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("out")
     r.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     r.add_argument("--format", choices=("parquet", "tsv", "job"), default="parquet")
-    r.add_argument("--master", default=None)
+    logs = sub.add_parser("reports", help="daily, terminal and area reports of text log files")
+    logs.add_argument("paths", nargs="+", metavar="LOG")
+    areas = sub.add_parser("areas", help="rank areas from text log files or saved reports")
+    areas.add_argument("paths", nargs="+", metavar="INPUT")
+    areas.add_argument("--lookup", required=True, help="text file of area codes and names")
+    areas.add_argument("--start", choices=text_reports.AREA_STEPS[:-1], default=None)
+    for command in (logs, areas):
+        command.add_argument("--out", required=True)
+    for command in (r, logs, areas):
+        command.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     if args.command == "list":
         own = writers()
@@ -102,8 +120,17 @@ def main(argv: list[str] | None = None) -> int:
             layout = " [--format job]" if name in own else ""
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}{layout}")
         return 0
-    params = dict(p.split("=", 1) for p in args.param)
     spark = build_session(master=args.master)
+    if args.command == "reports":
+        text_reports.save_log_reports(read_log_files(spark, args.paths, number_lines=False), args.out)
+        return 0
+    if args.command == "areas":
+        if args.start and len(args.paths) > 1:
+            parser.error("--start takes one saved report")
+        source = args.paths[0] if args.start else read_log_files(spark, args.paths, number_lines=False)
+        text_reports.save_area_reports(spark, source, read_lookup_file(spark, args.lookup), args.out, args.start)
+        return 0
+    params = dict(p.split("=", 1) for p in args.param)
     run(spark, args.job, args.data_dir, args.out, params, args.format)
     return 0
 

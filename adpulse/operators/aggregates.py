@@ -100,6 +100,16 @@ def approx_distinct_devices(
     return log.groupBy(*_keys(by)).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
+def terminal_sums(names: Sequence[str] = TERMINAL_TYPE_NAMES, terminal: str = "_type") -> list[Column]:
+    """Conditional counts ``pv<i>`` and ``click<i>`` for the ``i``-th terminal
+    type, of rows whose type is in the column ``terminal``."""
+    return [
+        F.expr(f"CAST(count_if({ident(terminal)} = {text(name)} AND view_type = {code}) AS BIGINT) AS {measure}{i}")
+        for i, name in enumerate(names)
+        for measure, code in (("pv", 1), ("click", 2))
+    ]
+
+
 def terminal_counts(
     log: DataFrame, names: Sequence[str] = TERMINAL_TYPE_NAMES, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -108,11 +118,7 @@ def terminal_counts(
     whose events all lack a view type."""
     typed = log if by else log.where(F.col("view_type").isNotNull())
     flagged = typed.withColumn("_type", terminal_type("terminal_id"))
-    sums = []
-    for i, name in enumerate(names):
-        sums.append(f"CAST(count_if(_type = {text(name)} AND view_type = 1) AS BIGINT) AS pv{i}")
-        sums.append(f"CAST(count_if(_type = {text(name)} AND view_type = 2) AS BIGINT) AS click{i}")
-    exprs = [F.expr(e) for e in sums]
+    exprs = terminal_sums(names)
     return flagged.groupBy(*by).agg(*exprs) if by else flagged.agg(*exprs)
 
 

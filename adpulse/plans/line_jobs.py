@@ -65,7 +65,15 @@ _COUNTS_SQL = (
 )
 
 
+# Marks paths of text log files where a job takes a data folder.
+TEXT_LOGS = "text:"
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log lines of a data folder, or those of the comma-separated text
+    files and folders after ``text:``."""
+    if data_dir.startswith(TEXT_LOGS):
+        return log_lines.read_log_files(spark, data_dir.removeprefix(TEXT_LOGS).split(","))
     return read_table(spark, data_dir, "ad_log_lines")
 
 

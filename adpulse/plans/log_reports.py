@@ -18,7 +18,7 @@ from adpulse.operators import filters as flt
 from adpulse.operators import ordering as order
 from adpulse.operators import validation
 from adpulse.operators.joins import name_areas
-from adpulse.sinks.text import refuse_input_overlap, write_by_category, write_lines
+from adpulse.sinks.text import write_by_category, write_lines, write_named_files
 from adpulse.sources.reports import area_lookup as lookup_of
 from adpulse.sources.tables import read_table
 
@@ -359,18 +359,9 @@ def write_area_report_files(spark: SparkSession, data_dir: str, out: str) -> Non
 def write_report_file_lines(lines: DataFrame, out: str) -> None:
     """Write ``(file, line)`` rows as area report files under
     ``<out>/<date>/<file>``: one metrics and one user-count file per day,
-    read back by :func:`adpulse.sources.reports.read_report_files`.
-
-    Each file is a folder holding one part file, as Spark writes files.
-    """
-    files = lines.withColumn(
-        "day", F.regexp_extract("file", r"_([^_]*)\.txt$", 1)
-    )
-    out_files = files.repartition("day", "file").sortWithinPartitions("file", "line")
-    refuse_input_overlap(lines, out)
-    out_files.select(F.col("line").alias("value"), "day", "file").write.mode("overwrite").option(
-        "partitionOverwriteMode", "static"
-    ).partitionBy("day", "file").text(out)
+    read back by :func:`adpulse.sources.reports.read_report_files`."""
+    day = F.regexp_extract("file", r"(?s)^sum_(?:group|user_count)_by_area_(.*)\.txt$", 1)
+    write_named_files(lines.withColumn("folder", day), out)
 
 
 def terminal_detail_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

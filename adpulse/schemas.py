@@ -79,6 +79,13 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "report_lines": REPORT_LINES,
 }
 
+# The area reports that one step saves as text and the next reads back.
+AREA_REPORT = _schema(
+    ("date", StringType()), ("area_id", StringType()), ("pv", LongType()), ("click", LongType()), ("user_count", LongType())
+)
+NAMED_AREA_REPORT = _schema(*[(f.name.replace("area_id", "area_name"), f.dataType) for f in AREA_REPORT.fields])
+AREA_RANKING = _schema(("date", StringType()), ("rank", IntegerType()), *[(f.name, f.dataType) for f in NAMED_AREA_REPORT.fields[1:]])
+
 DAILY_METRICS = _schema(
     ("date", StringType()), ("pv", LongType()), ("click", LongType()), ("click_rate", FloatType())
 )

@@ -93,6 +93,9 @@ def write_tsv(
     write_lines(df.select(tsv_line(cols, null_text).alias("line")), path, mode=mode)
 
 
+# What Spark calls the folder of an empty partition value.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 # Category names that appear unchanged in a folder name.
 _PLAIN_NAME = re.compile(r"^[A-Za-z0-9_.\- ]+$")
 
@@ -107,6 +110,46 @@ def _make_folders(spark: SparkSession, folders: Sequence[str]) -> None:
         p.getFileSystem(conf).mkdirs(p)
 
 
+def write_named_files(
+    df: DataFrame, path: str, folder: str = "folder", file: str = "file", line: str = "line", order_by: Sequence[str] = ()
+) -> None:
+    """Write each ``file``'s lines as one plain text file under its own name,
+    ``<path>/<folder>/<file>``, replacing all earlier output under ``path``.
+
+    Spark names the files it writes after tasks. They are written to a folder
+    for each name and moved to their names when all are complete. Characters
+    that a file system may not take are written as ``%`` and their code; an
+    empty folder name stands for ``path`` itself. Each file is written by one
+    task, which suits reports of bounded size.
+    """
+    refuse_input_overlap(df, path)
+    rows = df.select(F.col(line).alias("value"), F.col(folder).alias("folder"), F.col(file).alias("file"), *order_by)
+    rows = rows.repartition("folder", "file").sortWithinPartitions("folder", "file", *(order_by or ["value"]))
+    writer = rows.select("value", "folder", "file").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("folder", "file").text(path)
+
+    jvm = df.sparkSession.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path
+    root = hadoop_path(path)
+    store = root.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+
+    def below(folder, prefix: str) -> list:
+        return [f.getPath() for f in store.listStatus(folder) if f.getPath().getName().startswith(prefix)]
+
+    parts = [p for above in below(root, "folder=") for named in below(above, "file=") for p in below(named, "part-")]
+    for part in parts:
+        named = part.getParent()
+        name, above = (p.getName().partition("=")[2] for p in (named, named.getParent()))
+        above = above.replace(".", "%2E") if not above.strip(".") else above
+        target = root if above in ("", _NO_NAME) else hadoop_path(root, above)
+        store.mkdirs(target)
+        if not store.rename(part, hadoop_path(target, name)):
+            raise OSError(f"cannot move a finished file to {target}/{name}")
+        for emptied in (named, named.getParent()):
+            if not store.listStatus(emptied):
+                store.delete(emptied, False)
+
+
 def write_by_category(
     df: DataFrame,
     path: str,

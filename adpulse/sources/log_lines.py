@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.fields import field_sql, int_sql, split_fields, split_fields_sql
 from adpulse.functions.sql import ident, text
 from adpulse.schemas import LOG_FIELDS
-from adpulse.sources.text import read_text_lines
+from adpulse.sources.text import read_keyed_lines, with_line_numbers
 
 N_FIELDS = len(LOG_FIELDS)
 VIEW_TYPE_POSITION = LOG_FIELDS.index("view_type") + 1
@@ -129,14 +129,28 @@ def advertiser_lines(
     return lines.where(F.expr(keep))
 
 
-def read_log_files(spark, paths, file_day: str | None = None) -> DataFrame:
+def quarantined_lines(lines: DataFrame) -> DataFrame:
+    """The malformed lines with their file, line number and reason.
+
+    Lines that were read with their keys instead of numbers are numbered
+    here, the malformed ones alone.
+    """
+    if "line_no" in lines.columns:
+        return malformed_lines(lines)
+    malformed = malformed_lines(lines, carry=("log_file", "block", "place"))
+    return with_line_numbers(malformed, lines, "log_file")
+
+
+def read_log_files(spark, paths, file_day: str | None = None, number_lines: bool = True) -> DataFrame:
     """Read daily log text files as ``(log_file, line_no, value)`` rows, the
     form every line job takes.
 
     ``paths`` are files or folders, searched recursively. With ``file_day``
     only the files of that day (``ad_<day>.txt``) are listed and read, from
-    every host folder.
+    every host folder. Without ``number_lines``, rows have the key ``block,
+    place`` in the place of ``line_no``; reports need no more, and
+    :func:`quarantined_lines` takes both.
     """
     glob = f"ad_{file_day}.txt" if file_day else None
-    lines = read_text_lines(spark, paths, file_glob=glob, recursive=True)
-    return lines.select(F.col("file").alias("log_file"), "line_no", "value")
+    lines = read_keyed_lines(spark, paths, file_glob=glob, recursive=True).withColumnRenamed("file", "log_file")
+    return with_line_numbers(lines, lines, "log_file") if number_lines else lines

@@ -85,19 +85,18 @@ def parse_lookup_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
 
 def read_report_files(spark, paths, recursive: bool = True) -> DataFrame:
-    """Read area report files as rows ``(src_file, line_no, value)``.
-
-    Accepts plain report files and the folders written by
-    :func:`adpulse.plans.log_reports.write_area_report_files`, where each
-    report file is a folder ``day=<day>/file=<name>`` holding one part file;
-    for those, ``src_file`` is given back as ``<root>/<day>/<name>``, the
-    path the report file stands for.
-    """
+    """Read area report files as rows ``(src_file, line_no, value)``, such as
+    those that :func:`adpulse.plans.log_reports.write_area_report_files`
+    writes."""
     lines = read_text_lines(spark, paths, recursive=recursive)
-    logical = F.regexp_replace(
-        F.regexp_replace(F.col("file"), r"/day=([^/]*)/file=([^/]*)/part-[^/]*$", "/$1/$2"), r"^file:", ""
-    )
-    return lines.select(logical.alias("src_file"), "line_no", "value")
+    return lines.select(F.regexp_replace("file", "^file:", "").alias("src_file"), "line_no", "value")
+
+
+def read_tagged_files(spark, paths) -> DataFrame:
+    """Area report files as the typed table of :func:`tag_report_lines`,
+    without file names and line numbers."""
+    lines = read_text_lines(spark, paths, recursive=True, number_lines=False)
+    return tag_report_lines(lines, file_col="file", carry=())
 
 
 def read_lookup_file(spark, path) -> DataFrame:

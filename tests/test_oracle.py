@@ -6,12 +6,12 @@ from __future__ import annotations
 
 import pytest
 
-from adpulse.plans import area_reports, audiences, documents, line_jobs, log_reports, partials
+from adpulse.plans import area_reports, audiences, documents, line_jobs, log_reports, partials, text_reports
 from adpulse.streaming import log_streams
 from tests.conftest import data_root
 from tests.helpers import assert_matches_sql, duck
 
-MODULES = (log_reports, audiences, line_jobs, area_reports, partials, documents)
+MODULES = (log_reports, audiences, line_jobs, area_reports, partials, documents, text_reports)
 
 # Streaming jobs end in the same table as their batch counterparts.
 STREAMS = {
