@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from adpulse.functions.text import file_day
 from adpulse.operators import aggregates as agg
 from adpulse.session import work_dir
-from adpulse.sinks.tables import replace_partitions
 from adpulse.sinks.text import refuse_input_overlap
+from adpulse.sinks.versions import VersionedTable, read_version
 from adpulse.sources.tables import read_table
 
 _RATE_SQL = "CAST(CASE WHEN pv <> 0 THEN CAST(click AS FLOAT) / CAST(pv AS FLOAT) ELSE 0 END AS FLOAT)"
@@ -39,30 +39,35 @@ MERGE_PARTIAL_DAILY_METRICS_SQL = f"""SELECT date, pv, click, {_RATE_SQL} AS cli
 def apply_log_batch(log: DataFrame, table: str) -> None:
     """Merge a batch of log rows into the daily metrics table at ``table``.
 
-    The batch's impressions and clicks are counted per file day and event
-    day and written as the partials of the file days it holds, replacing
-    whatever those file days had before. A batch applied twice, or applied
+    The table is a :class:`adpulse.sinks.versions.VersionedTable` with two
+    parts that change together: ``daily``, keyed by date, and ``batches``, the
+    counts that each applied file day brought to each date. A file day's
+    counts replace those it had before, so a batch applied twice, or applied
     again after a failed attempt, leaves the table as one application does.
     """
     refuse_input_overlap(log, table)
+    versions = VersionedTable(log.sparkSession, table)
     by_file = log.withColumn("file_day", file_day("log_file"))
     # A row without a date for each file day, so that one that no longer has
-    # typed rows replaces its partials too.
-    held = by_file.groupBy("file_day").agg(
-        F.lit(None).cast("string").alias("date"), F.lit(0).cast("bigint").alias("pv"), F.lit(0).cast("bigint").alias("click")
+    # typed rows replaces its counts too.
+    none = F.lit(0).cast("bigint")
+    held = by_file.groupBy("file_day").agg(F.lit(None).cast("string").alias("date"), none.alias("pv"), none.alias("click"))
+    batches = agg.metric_counts(by_file, ("file_day", "date")).unionByName(held)
+    if versions.number() >= 0:
+        new = batches.select(F.col("file_day").alias("_new")).distinct()
+        earlier = versions.read("batches")
+        batches = batches.unionByName(earlier.join(new, F.col("file_day").eqNullSafe(F.col("_new")), "left_anti"))
+    batches = batches.persist()
+    totals = batches.where("date IS NOT NULL").groupBy("date").agg(
+        F.sum("pv").cast("bigint").alias("pv"), F.sum("click").cast("bigint").alias("click")
     )
-    partial = agg.metric_counts(by_file, ("file_day", "date")).unionByName(held)
-    replace_partitions(partial, f"{table}/partials", ["file_day"])
+    versions.publish({"batches": batches, "daily": agg.with_click_rate(totals)})
+    batches.unpersist()
 
 
 def read_daily_table(spark: SparkSession, table: str) -> DataFrame:
-    """The daily metrics table: partials of all applied file days summed per
-    event day, with the click rate from the sums."""
-    partials = spark.read.parquet(f"{table}/partials")
-    totals = partials.where("date IS NOT NULL").groupBy("date").agg(
-        F.sum("pv").cast("bigint").alias("pv"), F.sum("click").cast("bigint").alias("click")
-    )
-    return agg.with_click_rate(totals)
+    """The daily metrics table as :func:`apply_log_batch` keeps it."""
+    return read_version(spark, table, "daily")
 
 
 def daily_metrics_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

@@ -12,12 +12,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from adpulse.operators import aggregates as agg
 from adpulse.plans.log_reports import DEFAULT_ADVERTISER
 from adpulse.schemas import AD_LOG, AD_LOG_LINES, INGESTED_LOG, LOG_FIELDS
 from adpulse.session import work_dir
+from adpulse.sinks.tables import replace_partitions
+from adpulse.sinks.versions import VersionedTable, publish_batches, read_version
 from adpulse.sources import log_lines
 from adpulse.sources.tables import with_empty_date
 
@@ -55,13 +57,6 @@ def _start(
     return writer.start()
 
 
-def _replace_table(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def _batch_partitions(path: str, partition_by: list[str], fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         (
@@ -79,52 +74,71 @@ def _batch_partitions(path: str, partition_by: list[str], fmt: str = "parquet")
 def start_daily_metrics(events: DataFrame, table: str, checkpoint: str, until_caught_up: bool = True) -> StreamingQuery:
     """Keep ``table`` equal to the daily metrics of every event seen so far.
 
-    Per-day impressions and clicks are the query's state; after each
-    micro-batch the table is rewritten from it with rates from the totals,
-    so rows arriving late still update their own day.
+    Per-day impressions and clicks are the query's state; each micro-batch
+    publishes a new version of the table with rates from the totals, so rows
+    arriving late still update their own day. Read it with
+    :func:`adpulse.sinks.versions.read_version`, at any time.
     """
     counts = agg.metric_counts(events, "date")
-    publish = _replace_table(table)
-    return _start(counts, "complete", lambda b, i: publish(agg.with_click_rate(b), i), checkpoint, until_caught_up)
+    return _start(counts, "complete", publish_batches(events.sparkSession, table, agg.with_click_rate), checkpoint, until_caught_up)
 
 
 def start_terminal_report(events: DataFrame, table: str, checkpoint: str, until_caught_up: bool = True) -> StreamingQuery:
     """Keep ``table`` equal to the terminal report (four rows) of every event
-    seen so far; the state is one row of counts."""
-    publish = _replace_table(table)
-    return _start(
-        agg.terminal_counts(events), "complete", lambda b, i: publish(agg.terminal_rows(b), i), checkpoint, until_caught_up
-    )
+    seen so far; the state is one row of counts. Read it with
+    :func:`adpulse.sinks.versions.read_version`."""
+    counts = agg.terminal_counts(events)
+    return _start(counts, "complete", publish_batches(events.sparkSession, table, agg.terminal_rows), checkpoint, until_caught_up)
+
 
+DEVICES = StructType([StructField(c, StringType()) for c in ("date", "area_id", "device_id")] + [StructField("batch_id", LongType())])
 
-def start_area_report(events: DataFrame, table: str, checkpoint: str, until_caught_up: bool = True) -> list[StreamingQuery]:
-    """Keep per-day, per-area impressions, clicks and distinct devices.
 
-    Two queries share the input: one keeps impressions and clicks per day
-    and area, the other keeps the distinct (day, area, device) triples seen
-    so far and counts them per day and area, so a device seen in several
-    batches counts once. Read the result with :func:`read_area_report`.
+def _merge_area_batch(report: VersionedTable, batch: DataFrame, batch_id: int) -> None:
+    """Add a batch to the area report, once, however often it is replayed.
+
+    Devices new to their day and area are stored under the batch's id. Only
+    stored devices of the days in the batch are read.
+    """
+    if report.number() >= batch_id:
+        return
+    spark, path = batch.sparkSession, f"{report.path}/devices"
+    batch = batch.persist()
+    days = [day for (day,) in batch.select("date").distinct().collect()]
+    stored = lambda: with_empty_date(spark.read.schema(DEVICES).parquet(path)).filter(F.col("date").isin(days))
+    new = batch.select("date", "area_id", "device_id").distinct()
+    if report.number() >= 0:
+        new = new.join(stored().filter(F.col("batch_id") < batch_id), ["date", "area_id", "device_id"], "left_anti")
+    replace_partitions(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["date", "batch_id"])
+
+    none = F.lit(0).cast("bigint")
+    devices = stored().filter(F.col("batch_id") == batch_id).groupBy("date", "area_id").agg(F.count(F.lit(1)).alias("user_count"))
+    parts = batch.groupBy("date", "area_id").agg(agg.impressions(), agg.clicks()).withColumn("user_count", none)
+    parts = parts.union(devices.select("date", "area_id", none, none, "user_count"))
+    if report.number() >= 0:
+        parts = parts.union(report.read().select(*parts.columns))
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("pv", "click", "user_count")]
+    report.publish({"table": parts.groupBy("date", "area_id").agg(*sums)}, batch_id)
+    batch.unpersist()
+
+
+def start_area_report(events: DataFrame, table: str, checkpoint: str, until_caught_up: bool = True) -> StreamingQuery:
+    """Keep per-day, per-area impressions, clicks and distinct devices in one
+    table, current after each micro-batch.
+
+    The devices of each day and area are stored beside the table, so a device
+    seen in several batches counts once and the query itself keeps no state.
+    A table belongs to one ``checkpoint``. Read it with
+    :func:`read_area_report`.
     """
-    counts = events.groupBy("date", "area_id").agg(agg.impressions(), agg.clicks())
-    devices = (
-        events.dropDuplicates(["date", "area_id", "device_id"])
-        .groupBy("date", "area_id")
-        .agg(F.count("device_id").cast("bigint").alias("user_count"))
-    )
-    return [
-        _start(counts, "complete", _replace_table(f"{table}/counts"), f"{checkpoint}/counts", until_caught_up),
-        _start(devices, "complete", _replace_table(f"{table}/devices"), f"{checkpoint}/devices", until_caught_up),
-    ]
+    report = VersionedTable(events.sparkSession, table)
+    columns = events.select("date", "area_id", "device_id", "view_type")
+    return _start(columns, "append", lambda batch, i: _merge_area_batch(report, batch, i), checkpoint, until_caught_up)
 
 
 def read_area_report(spark: SparkSession, table: str) -> DataFrame:
     """The area report kept by :func:`start_area_report`."""
-    counts = spark.read.parquet(f"{table}/counts")
-    devices = spark.read.parquet(f"{table}/devices")
-    joined = counts.join(devices, ["date", "area_id"], "left")
-    return joined.select(
-        "date", "area_id", "pv", "click", F.coalesce("user_count", F.lit(0).cast("bigint")).alias("user_count")
-    )
+    return read_version(spark, table)
 
 
 def start_log_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: str, until_caught_up: bool = True) -> StreamingQuery:
@@ -196,21 +210,20 @@ def daily_metrics_stream(spark: SparkSession, data_dir: str, run: str | None = N
     has caught up, and return the table."""
     run = _run_dir(spark, "daily-metrics-stream", run)
     start_daily_metrics(_events(spark, data_dir), f"{run}/table", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/table").select("date", "pv", "click", "click_rate")
+    return read_version(spark, f"{run}/table").select("date", "pv", "click", "click_rate")
 
 
 def terminal_report_stream(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Stream the log into a terminal report until caught up; return it."""
     run = _run_dir(spark, "terminal-report-stream", run)
     start_terminal_report(_events(spark, data_dir), f"{run}/table", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/table")
+    return read_version(spark, f"{run}/table")
 
 
 def area_report_stream(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Stream the log into a per-day, per-area report until caught up."""
     run = _run_dir(spark, "area-report-stream", run)
-    for q in start_area_report(_events(spark, data_dir), f"{run}/table", f"{run}/checkpoint"):
-        q.awaitTermination()
+    start_area_report(_events(spark, data_dir), f"{run}/table", f"{run}/checkpoint").awaitTermination()
     return read_area_report(spark, f"{run}/table")
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from adpulse.functions.text import file_day
 from adpulse.operators import aggregates as agg
 from adpulse.plans import line_jobs, partials
 from adpulse.schemas import AD_LOG, AD_LOG_LINES
+from adpulse.sinks.versions import KEPT_VERSIONS, VersionedTable, read_version
 from adpulse.sources import log_lines
 from adpulse.sources.tables import read_table
 from adpulse.streaming import log_streams
@@ -56,17 +58,15 @@ def test_stream_restart_counts_once(spark, odd_dir, scratch):
     _stage(spark, log, src, "log_file", days[:3])
     events = log_streams.file_stream(spark, src, AD_LOG, max_files_per_trigger=1)
     log_streams.start_daily_metrics(events, f"{run}/daily", f"{run}/cp-daily").awaitTermination()
-    for q in log_streams.start_area_report(events, f"{run}/area", f"{run}/cp-area"):
-        q.awaitTermination()
+    log_streams.start_area_report(events, f"{run}/area", f"{run}/cp-area").awaitTermination()
     _stage(spark, log, src, "log_file", days[3:])
     for _ in range(2):
         events = log_streams.file_stream(spark, src, AD_LOG, max_files_per_trigger=2)
         log_streams.start_daily_metrics(events, f"{run}/daily", f"{run}/cp-daily").awaitTermination()
         log_streams.start_terminal_report(events, f"{run}/terminal", f"{run}/cp-terminal").awaitTermination()
-        for q in log_streams.start_area_report(events, f"{run}/area", f"{run}/cp-area"):
-            q.awaitTermination()
-    assert _rows(spark.read.parquet(f"{run}/daily").select("date", "pv", "click", "click_rate")) == _rows(agg.daily_metrics(log))
-    assert _rows(spark.read.parquet(f"{run}/terminal")) == _rows(agg.terminal_report(log))
+        log_streams.start_area_report(events, f"{run}/area", f"{run}/cp-area").awaitTermination()
+    assert _rows(read_version(spark, f"{run}/daily").select("date", "pv", "click", "click_rate")) == _rows(agg.daily_metrics(log))
+    assert _rows(read_version(spark, f"{run}/terminal")) == _rows(agg.terminal_report(log))
     expected_area = agg.activity(log, ("date", "area_id")).select("date", "area_id", "pv", "click", "user_count")
     assert _rows(log_streams.read_area_report(spark, f"{run}/area")) == _rows(expected_area)
 
@@ -123,7 +123,7 @@ def test_stream_stopped_mid_way_resumes(spark, odd_dir, scratch):
     query.stop()
     events = log_streams.file_stream(spark, src, AD_LOG, max_files_per_trigger=3)
     log_streams.start_daily_metrics(events, f"{run}/daily", f"{run}/cp").awaitTermination()
-    result = spark.read.parquet(f"{run}/daily").select("date", "pv", "click", "click_rate")
+    result = read_version(spark, f"{run}/daily").select("date", "pv", "click", "click_rate")
     assert _rows(result) == _rows(agg.daily_metrics(log))
 
 
@@ -163,3 +163,46 @@ def test_streams_read_folder_tables_and_resume(spark, odd_dir, scratch):
     lines.limit(0).union(lines.where("line_no = 1")).write.mode("append").parquet(f"{data}/ad_log_lines.parquet")
     more = log_lines.parse_log_lines(lines.where("line_no = 1")).count()
     assert log_streams.ad_log_ingest_stream(spark, data, run=f"{run}/log").count() == first + more
+
+
+def test_readers_find_a_whole_table_during_every_batch(spark, odd_dir, scratch):
+    log = read_table(spark, odd_dir, "ad_log")
+    src, run = os.path.join(scratch, "src"), os.path.join(scratch, "run")
+    days = sorted(r[0] for r in log.select(file_day("log_file")).distinct().collect())
+    _stage(spark, log, src, "log_file", days)
+    events = log_streams.file_stream(spark, src, AD_LOG, max_files_per_trigger=1)
+    query = log_streams.start_daily_metrics(events, f"{run}/daily", f"{run}/cp")
+    table, reads = VersionedTable(spark, f"{run}/daily"), []
+    while query.isActive:
+        if table.current():
+            reads.append(table.read().agg(F.sum("pv")).first()[0])
+    query.awaitTermination()
+    assert len(reads) > 3 and None not in reads and reads == sorted(reads)
+    left = [name for name in os.listdir(f"{run}/daily") if name.endswith(".complete")]
+    assert len(left) == KEPT_VERSIONS < len(days)
+
+
+def test_replayed_area_batch_counts_once(spark, odd_dir, scratch):
+    """A batch that stopped after storing its devices, and one replayed after
+    it was published."""
+    log = read_table(spark, odd_dir, "ad_log").select("date", "area_id", "device_id", "view_type")
+    report = VersionedTable(spark, os.path.join(scratch, "area"))
+    first, second = log.filter("date < '20190104'"), log.filter("date >= '20190103'")
+    log_streams._merge_area_batch(report, first, 0)
+    publish, report.publish = report.publish, lambda *args: (_ for _ in ()).throw(OSError("stopped"))
+    with pytest.raises(OSError):
+        log_streams._merge_area_batch(report, second, 1)
+    report.publish = publish
+    for _ in range(2):
+        log_streams._merge_area_batch(report, second, 1)
+    expected = agg.activity(first.union(second), ("date", "area_id"))
+    assert _rows(log_streams.read_area_report(spark, report.path)) == _rows(expected)
+
+
+def test_daily_table_is_a_plain_one(spark, odd_dir, scratch):
+    log = read_table(spark, odd_dir, "ad_log")
+    partials.apply_log_batch(log, os.path.join(scratch, "daily"))
+    folder = VersionedTable(spark, os.path.join(scratch, "daily")).folder("daily")
+    assert _rows(spark.read.parquet(folder)) == _rows(agg.daily_metrics(log))
+    with pytest.raises(FileNotFoundError):
+        read_version(spark, os.path.join(scratch, "nothing"))
