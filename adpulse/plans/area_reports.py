@@ -12,7 +12,7 @@ missing measures 0, and takes the day from the user-count side. The lookup
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.text import tsv_line
@@ -141,6 +141,35 @@ SELECT coalesce(m.date, u.date) AS date, coalesce(m.area_id, u.area_id) AS area_
 FROM m FULL OUTER JOIN u ON m.date = u.date AND m.area_id = u.area_id"""
 
 
+def area_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's area report next to the change since the previous day with
+    reports. An area missing on one of the two days has 0 there.
+
+    Every row counts for its own day and, as the earlier value, for the next
+    one, so the days are compared by one aggregation.
+    """
+    daily = join_tagged_reports(_tagged(spark, data_dir), ("date", "area_id"))
+    following = F.lead("date").over(Window.orderBy("date"))  # one row for each day
+    days = daily.select("date").distinct().select("date", following.alias("next_date"), F.lag("date").over(Window.orderBy("date")).isNull().alias("is_first"))
+    own = F.when(~F.col("is_first"), F.struct("date", F.lit(1).alias("now")))
+    later = F.when(F.col("next_date").isNotNull(), F.struct(F.col("next_date").alias("date"), F.lit(0).alias("now")))
+    counted = daily.join(days, "date").withColumn("day", F.explode(F.array(own, later))).where("day IS NOT NULL")
+    measures = ("pv", "click", "user_count")
+    return counted.groupBy("day.date", "area_id").agg(
+        *[F.sum(F.col("day.now") * F.col(m)).cast("bigint").alias(m) for m in measures],
+        *[F.sum((2 * F.col("day.now") - 1) * F.col(m)).cast("bigint").alias(f"{m}_change") for m in measures],
+    )
+
+
+AREA_REPORT_CHANGES_SQL = AREA_REPORT_BY_DAY_SQL.replace("\nSELECT coalesce(m.date", ",\nr AS (SELECT coalesce(m.date", 1) + """),
+d AS (SELECT date, lag(date) OVER (ORDER BY date) AS before FROM (SELECT DISTINCT date FROM r)),
+k AS (SELECT DISTINCT d.date, d.before, r.area_id FROM d JOIN r ON r.date IN (d.date, d.before) WHERE d.before IS NOT NULL)
+SELECT k.date, k.area_id, coalesce(a.pv, 0) AS pv, coalesce(a.click, 0) AS click, coalesce(a.user_count, 0) AS user_count,
+       coalesce(a.pv, 0) - coalesce(b.pv, 0) AS pv_change, coalesce(a.click, 0) - coalesce(b.click, 0) AS click_change,
+       coalesce(a.user_count, 0) - coalesce(b.user_count, 0) AS user_count_change
+FROM k LEFT JOIN r a ON a.date = k.date AND a.area_id = k.area_id LEFT JOIN r b ON b.date = k.before AND b.area_id = k.area_id"""
+
+
 def area_join_across_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """All days' report files joined on the area code alone: one row per
     area, each side keeping its greatest ``(date, measures)``, the day taken

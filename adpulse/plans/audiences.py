@@ -1,5 +1,5 @@
 """Reports about devices: whom an advertiser reaches, how often, and whether
-they come back; and the log without events that were shipped twice.
+they come back; and the log without repeated events or stray spellings.
 
 Text is compared exactly, and an empty device or advertiser is a value like
 any other.
@@ -7,12 +7,15 @@ any other.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.operators import aggregates as agg
+from adpulse.operators.filters import advertiser_rows
 from adpulse.plans.log_reports import DEFAULT_ADVERTISER
-from adpulse.sinks.text import refuse_input_overlap
+from adpulse.sinks.text import refuse_input_overlap, write_tsv
 from adpulse.sources.tables import read_table
 
 # What makes two log rows the same event: all fields of the line, not its file.
@@ -114,3 +117,65 @@ def write_deduplicated_ad_log(spark: SparkSession, data_dir: str, out: str) -> N
     events = deduplicated_ad_log(spark, data_dir)
     refuse_input_overlap(events, out)
     events.write.parquet(f"{out.rstrip('/')}/ad_log.parquet")
+
+
+def retargeting_audience(spark: SparkSession, data_dir: str, advertiser: str = DEFAULT_ADVERTISER) -> DataFrame:
+    """Devices that were shown an advertiser's ads and never clicked one, with
+    their impressions and the last day of these."""
+    events = advertiser_rows(read_table(spark, data_dir, "ad_log"), advertiser).where("view_type IN (1, 2)")
+    devices = events.groupBy("device_id").agg(agg.impressions(), agg.clicks(), F.max("date").alias("last_date"))
+    return devices.where("click = 0").select("device_id", "pv", "last_date")
+
+
+RETARGETING_AUDIENCE_SQL = """SELECT device_id, CAST(count(*) AS BIGINT) AS pv, max(date) AS last_date
+FROM ad_log WHERE advertiser_id = 'larkspur' AND view_type = 1 AND device_id NOT IN (
+  SELECT device_id FROM ad_log WHERE advertiser_id = 'larkspur' AND view_type = 2)
+GROUP BY device_id"""
+
+
+def write_retargeting_audience(spark: SparkSession, data_dir: str, out: str, advertiser: str = DEFAULT_ADVERTISER) -> None:
+    """Write the devices as text, one per line, in place of the earlier list."""
+    write_tsv(retargeting_audience(spark, data_dir, advertiser), out, ["device_id"])
+
+
+def advertiser_click_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each advertiser's clicks next to those that its impressions would have
+    brought at all advertisers' click rates on the same terminals and
+    positions."""
+    placement = ["terminal_id", "position"]
+    own = agg.metric_counts(read_table(spark, data_dir, "ad_log"), ("advertiser_id", *placement)).where("pv > 0 OR click > 0")
+    rates = own.groupBy(*placement).agg(F.try_divide(F.sum("click"), F.sum("pv")).alias("rate"))
+    expected = F.sum(F.when(F.col("pv") > 0, F.col("pv") * F.col("rate")).otherwise(0.0)).alias("expected_click")
+    return own.join(rates, placement).groupBy("advertiser_id").agg(F.sum("pv").alias("pv"), F.sum("click").alias("click"), expected)
+
+
+def advertiser_name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main spelling of every advertiser name: of those that differ only
+    in the case of A to Z or in spaces, the one with the most rows (of
+    several, the least in byte order)."""
+    return main_names(read_table(spark, data_dir, "ad_log"))
+
+
+def main_names(log: DataFrame) -> DataFrame:
+    """``advertiser_id, main_name, rows`` for each spelling in a log."""
+    plain = F.regexp_replace(F.expr("trim(BOTH ' ' FROM advertiser_id)"), " +", " ")
+    same = F.translate(plain, ascii_uppercase, ascii_lowercase)
+    names = log.groupBy("advertiser_id").agg(F.count(F.lit(1)).alias("rows"))
+    by_use = Window.partitionBy(same).orderBy(F.desc("rows"), "advertiser_id")
+    return names.select("advertiser_id", F.first("advertiser_id").over(by_use).alias("main_name"), "rows")
+
+
+ADVERTISER_NAME_CLEANUP_SQL = """WITH n AS (
+  SELECT advertiser_id, CAST(count(*) AS BIGINT) AS rows,
+         translate(regexp_replace(trim(advertiser_id, ' '), ' +', ' ', 'g'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS same
+  FROM ad_log GROUP BY advertiser_id)
+SELECT advertiser_id, first_value(advertiser_id) OVER (PARTITION BY same ORDER BY rows DESC, advertiser_id) AS main_name, rows FROM n"""
+
+
+def write_advertiser_name_cleanup(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Write the log with main names only, as table ``ad_log`` of the new data
+    folder ``out``, from which all log reports can run."""
+    log = read_table(spark, data_dir, "ad_log")
+    refuse_input_overlap(log, out)
+    named = log.join(main_names(log).select("advertiser_id", "main_name"), "advertiser_id")
+    named.withColumn("advertiser_id", F.col("main_name")).select(*log.columns).write.parquet(f"{out.rstrip('/')}/ad_log.parquet")

@@ -20,7 +20,7 @@ from adpulse.operators import validation
 from adpulse.operators.joins import name_areas
 from adpulse.sinks.text import write_by_category, write_lines, write_named_files
 from adpulse.sources.reports import area_lookup as lookup_of
-from adpulse.sources.tables import read_table
+from adpulse.sources.tables import read_log_of_day, read_table
 
 # Parameters used when a job is run without them: the busiest advertiser of
 # the example week, the middle days of that week as a date range, and two of
@@ -190,7 +190,7 @@ def daily_metrics_of_file_day(
     Late rows in those files count under their own earlier days; rows of
     that day that arrived in other days' files are not counted.
     """
-    return agg.daily_metrics(flt.file_day_rows(_log(spark, data_dir), file_day))
+    return agg.daily_metrics(read_log_of_day(spark, data_dir, file_day))
 
 
 DAILY_METRICS_OF_FILE_DAY_SQL = f"""SELECT date, pv, click, {_RATE_SQL} AS click_rate FROM (
@@ -250,7 +250,7 @@ def terminal_report_of_file_day(
 ) -> DataFrame:
     """Impressions and clicks per terminal type over the log files of one
     file day, whatever the event days of their rows; always four rows."""
-    return agg.terminal_report(flt.file_day_rows(_log(spark, data_dir), file_day))
+    return agg.terminal_report(read_log_of_day(spark, data_dir, file_day))
 
 
 TERMINAL_REPORT_OF_FILE_DAY_SQL = _TERMINAL_REPORT_SQL.format(

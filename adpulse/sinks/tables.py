@@ -13,6 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from adpulse.functions.text import file_day
+from adpulse.sinks.text import refuse_input_overlap
+from adpulse.sources.tables import table_path
+
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` to a Parquet table, replacing only the partitions it holds.
@@ -28,3 +32,11 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def write_log_by_file_day(log: DataFrame, data_dir: str) -> None:
+    """Write log rows to the ``ad_log`` table of a data folder, one partition
+    for each file day, so that jobs on one day's files read no others. The
+    days in ``log`` are replaced, other days stay."""
+    refuse_input_overlap(log, table_path(data_dir, "ad_log"))
+    replace_partitions(log.withColumn("file_day", file_day("log_file")), table_path(data_dir, "ad_log"), ["file_day"])

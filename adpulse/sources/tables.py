@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from adpulse.schemas import TABLE_SCHEMAS
+from adpulse.operators.filters import file_day_rows
+from adpulse.schemas import AD_LOG, TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,6 +34,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_log_of_day(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
+    """The log rows that arrived in the files of one day, from every host.
+
+    Of a log that :func:`adpulse.sinks.tables.write_log_by_file_day` laid out,
+    only that day's folder is read. In any other, ``file_day`` is missing and
+    the file names decide alone.
+    """
+    schema = StructType([*AD_LOG.fields, StructField("file_day", StringType())])
+    log = spark.read.schema(schema).parquet(table_path(data_dir, "ad_log"))
+    in_folder = F.col("file_day").isNull() | (F.col("file_day") == F.lit(day))
+    return file_day_rows(log, day).where(in_folder).select(AD_LOG.fieldNames())
+
+
 def with_empty_date(rows: DataFrame) -> DataFrame:
     """Rows of a table partitioned by ``date`` with an empty date as it was:
     a partition folder has no name for it, so it reads back as NULL."""

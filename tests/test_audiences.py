@@ -67,3 +67,29 @@ def test_reports_run_on_the_log_without_repeats(spark, folder, tmp_path):
     assert [r[:3] for r in rows(log_reports.daily_metrics(spark, str(tmp_path / "clean")))] == [("20190101", 2, 1), ("20190102", 2, 2)]
     with pytest.raises(ValueError):
         audiences.write_deduplicated_ad_log(spark, folder, folder)
+
+
+def test_retargeting_audience(spark, folder, scratch):
+    """Nobody saw larkspur's ads without a click some day; d4 saw the ads of alone."""
+    assert rows(audiences.retargeting_audience(spark, folder)) == []
+    assert rows(audiences.retargeting_audience(spark, folder, "alone")) == [("d4", 1, "20190102")]
+    for advertiser in ("other", "alone"):  # the second list takes the first one's place
+        audiences.write_retargeting_audience(spark, folder, f"{scratch}/list", advertiser)
+    assert [r[0] for r in spark.read.text(f"{scratch}/list").collect()] == ["d4"]
+
+
+def test_click_benchmark(spark, scratch):
+    """Two placements with click rates of 1/4 and 2, and one never shown."""
+    shown = [("a", "1", 1)] * 3 + [("b", "1", 1), ("b", "1", 2), ("b", "2", 1), ("a", "2", 2), ("b", "2", 2), ("c", "3", 2), ("d", "1", 3)]
+    table = spark.createDataFrame([(a, "1.1", p, v) for a, p, v in shown], "advertiser_id string, terminal_id string, position string, view_type int")
+    table.write.parquet(f"{scratch}/ad_log.parquet")
+    assert rows(audiences.advertiser_click_benchmark(spark, scratch)) == [("a", 3, 1, 0.75), ("b", 2, 2, 2.25), ("c", 0, 1, 0.0)]
+
+
+def test_cleaned_log_feeds_the_reports(spark, scratch, small_dir):
+    audiences.write_advertiser_name_cleanup(spark, small_dir, f"{scratch}/clean")
+    names = {r["advertiser_id"]: r["main_name"] for r in audiences.advertiser_name_cleanup(spark, small_dir).collect()}
+    assert names[" larkspur"] == names["LARKSPUR"] == "larkspur"
+    before, after = (log_reports.advertiser_daily_metrics(spark, d).collect() for d in (small_dir, f"{scratch}/clean"))
+    assert sum(r["pv"] for r in before) == sum(r["pv"] for r in after)
+    assert {r["advertiser_id"] for r in after} <= set(names.values())

@@ -3,7 +3,11 @@ lookup is broadcast, narrow jobs do not shuffle, nothing runs in Python."""
 
 from __future__ import annotations
 
+import os
+
 from adpulse.plans import area_reports, documents, line_jobs, log_reports, partials
+from adpulse.sinks.tables import write_log_by_file_day
+from adpulse.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -65,3 +69,17 @@ def test_group_maxima_are_broadcast_back(spark, small_dir):
     plan = _plan(df)
     assert "isFinalPlan=true" in plan
     assert any("BroadcastHashJoin [pv#" in line for line in plan.splitlines())
+
+
+def test_file_day_jobs_open_no_other_day(spark, small_dir, scratch):
+    """The other days' files are damaged, which any attempt to read them shows."""
+    write_log_by_file_day(read_table(spark, small_dir, "ad_log"), scratch)
+    for root, _, files in os.walk(f"{scratch}/ad_log.parquet"):
+        for name in files:
+            if name.endswith(".parquet") and "file_day=20190103" not in root:
+                os.remove(os.path.join(root, f".{name}.crc"))
+                with open(os.path.join(root, name), "wb") as file:
+                    file.write(b"damaged")
+    found = log_reports.daily_metrics_of_file_day(spark, scratch, "20190103")
+    assert "PartitionFilters: [(isnull(file_day" in _plan(found)
+    assert sorted(found.collect()) == sorted(log_reports.daily_metrics_of_file_day(spark, small_dir, "20190103").collect())
