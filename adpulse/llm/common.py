@@ -8,6 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Bits of a map of ids: 16 MB in maps of MAP_BITS each.
+ID_BITS = 1 << 27
+MAP_BITS = 1 << 15
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that driver and executors share, from ``spark.checkpoint.dir``.
@@ -49,7 +53,48 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("doc_id", text_hash.alias("text_hash")).alias("doc_id"), "text", F.struct("*").alias("row"))
 
 
+def maybe_in(rows: DataFrame, ids: DataFrame, seed: int) -> DataFrame:
+    """``rows`` with ``found``: true if their ``doc_id`` is in ``ids``, and for
+    few others, which depend on ``seed``.
+
+    The map that is broadcast has ``ID_BITS`` bits, however many ids there are.
+    """
+    place = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(ID_BITS)).alias("place")
+    number = F.expr(f"place div {MAP_BITS}")
+    maps = (
+        ids.select(place)
+        .select(number.alias("map"), (F.col("place") % MAP_BITS).alias("bit"))
+        .repartition("map")
+        .groupBy("map")
+        .agg(F.bitmap_construct_agg("bit").alias("bits"))
+    )
+    byte = f"cast(conv(hex(substring(bits, cast(place % {MAP_BITS} div 8 as int) + 1, 1)), 16, 10) as int)"
+    found = F.expr(f"doc_id IS NOT NULL AND coalesce(getbit({byte}, cast(place % 8 as int)) = 1, false)")
+    placed = rows.select("*", place).join(F.broadcast(maps), number == F.col("map"), "left")
+    return placed.select(*rows.columns, found.alias("found"))
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id``, as ``keyed_rows`` gives it,
-    is in ``dropped``; all columns unchanged."""
-    return keyed_rows(docs).select("doc_id", "row").join(dropped.select("doc_id"), "doc_id", "left_anti").select("row.*")
+    is in ``dropped``; all columns unchanged.
+
+    A map of fixed size clears most rows where they are read. Only those that
+    may be in ``dropped`` are moved to compare their ids.
+    """
+    dropped = stored(dropped.select("doc_id"), "dropped-documents")
+    marked = maybe_in(keyed_rows(docs).select("doc_id", "row"), dropped, seed=0)
+    unsure = marked.filter("found").join(dropped, "doc_id", "left_anti")
+    return marked.filter("not found").select("row.*").union(unsure.select("row.*"))
+
+
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each document's ``text`` with the whole row as its ``doc_id``, for
+    operators that decide on each row by itself. ``restored`` gives the
+    documents back."""
+    columns = [docs[f"`{c}`"].alias(f"c{i}") for i, c in enumerate(docs.columns)]
+    return docs.select(F.struct(*columns).alias("doc_id"), "text")
+
+
+def restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents that ``whole_rows`` put into ``doc_id``."""
+    return rows.select(*[F.col(f"doc_id.c{i}").alias(c) for i, c in enumerate(docs.columns)])

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.common import keyed_rows, without
+from adpulse.llm.common import restored, whole_rows
 
 WINDOW = 13
 
@@ -235,12 +235,14 @@ def find_passages(
                 names=["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", "passages"],
             )
 
-    id_type = found.schema["doc_id"].dataType.simpleString()
-    return found.drop("text").mapInArrow(
-        measure, f"doc_id {id_type}, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, passages {passages}"
-    )
+    schema = found.select("doc_id").schema
+    for name, kind in (("n_words", "long"), ("n_hit", "long"), ("n_items", "long"), ("items_sha256", "string"), ("contaminated", "boolean")):
+        schema = schema.add(name, kind)
+    return found.drop("text").mapInArrow(measure, schema.add(found.schema["passages"]))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage: int = COVERAGE) -> DataFrame:
-    """``docs`` without the contaminated ones, all columns unchanged."""
-    return without(docs, find_passages(keyed_rows(docs), benchmark, window, coverage).filter("contaminated"))
+    """``docs`` without the contaminated ones, all columns unchanged. Texts
+    without words, null ones included, stay; repeated rows stay or go
+    together."""
+    return restored(find_passages(whole_rows(docs), benchmark, window, coverage).filter("not contaminated"), docs)

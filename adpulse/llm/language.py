@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.common import keyed_rows, without
+from adpulse.llm.common import restored, whole_rows
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -35,6 +35,9 @@ SAMPLE_TEXT_BYTES = 20_000
 REJECT_MARGIN = 0.5
 SHORT_TEXT_ALLOWANCE = 6.0
 
+# Languages with fewer texts than this are learned from all of them.
+LEAST_CALIBRATED = 5
+
 _PIECE = 1 << 18  # characters worked on at once
 _CODE_BITS = 16
 
@@ -79,15 +82,18 @@ class LanguageModels:
 
     def __init__(self, samples: dict[str, list[str]]):
         """Fit on the texts of each language. Each fifth text is kept out of
-        the counts and sets how unlikely a text of the language may be."""
+        the counts and sets how unlikely a text of the language may be. A
+        language of fewer than ``LEAST_CALIBRATED`` texts rejects none."""
         self.languages = sorted(samples)
         if not samples:
             return
-        counted = [self._counts([t for i, t in enumerate(samples[x]) if i % 5 or len(samples[x]) < 5]) for x in self.languages]
+        counted = [self._counts([t for i, t in enumerate(samples[x]) if i % 5 or len(samples[x]) < LEAST_CALIBRATED]) for x in self.languages]
         self.levels: list[_Level] = []
         self._fit(counted)
         self.limits = np.full(len(self.languages), np.inf)
         for k, language in enumerate(self.languages):
+            if len(samples[language]) < LEAST_CALIBRATED:
+                continue
             held = samples[language][::5]
             sums, sizes = self.log_likelihoods(held)
             used = sizes > 0
@@ -254,5 +260,11 @@ def identify(docs: DataFrame, models: LanguageModels, id_col: str = "doc_id", te
 
 
 def drop_rejected(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """``docs`` without those that no language accepts, all columns unchanged."""
-    return without(docs, identify(keyed_rows(docs), models).filter("not accepted"))
+    """``docs`` without those that no language accepts, all columns unchanged.
+
+    Null texts and those without letters go. Where no language was learned,
+    for lack of labels, all documents stay. Repeated rows stay or go together.
+    """
+    if not models.languages:
+        return docs
+    return restored(identify(whole_rows(docs), models).filter("accepted"), docs)

@@ -25,16 +25,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.common import stored
+from adpulse.llm.common import maybe_in, stored
 from adpulse.llm.rolling import PrefixHashes, mixed
 
 PAIR_WEIGHT = 0.6
 SMOOTHING = 0.1
 
-# Bits of the map of target documents: 16 MB in maps of MAP_BITS each.
-ID_BITS = 1 << 27
-MAP_BITS = 1 << 15
-
 CHUNK_WORDS = 1 << 19  # words packed together
 PART_KEYS = 1 << 20  # questions that are added up together
 
@@ -147,27 +143,6 @@ class Chunk:
         return np.array(found)
 
 
-def maybe_in(rows: DataFrame, ids: DataFrame, seed: int) -> DataFrame:
-    """``rows`` with ``found``: true if their ``doc_id`` is in ``ids``, and for
-    few others, which depend on ``seed``.
-
-    The map that is broadcast has ``ID_BITS`` bits, however many ids there are.
-    """
-    place = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(ID_BITS)).alias("place")
-    number = F.expr(f"place div {MAP_BITS}")
-    maps = (
-        ids.select(place)
-        .select(number.alias("map"), (F.col("place") % MAP_BITS).alias("bit"))
-        .repartition("map")
-        .groupBy("map")
-        .agg(F.bitmap_construct_agg("bit").alias("bits"))
-    )
-    byte = f"cast(conv(hex(substring(bits, cast(place % {MAP_BITS} div 8 as int) + 1, 1)), 16, 10) as int)"
-    found = F.expr(f"doc_id IS NOT NULL AND coalesce(getbit({byte}, cast(place % 8 as int)) = 1, false)")
-    placed = rows.select("*", place).join(F.broadcast(maps), number == F.col("map"), "left")
-    return placed.select(*rows.columns, found.alias("found"))
-
-
 def chunks(docs: DataFrame) -> DataFrame:
     """The documents of each ``fold``, packed: their ids, ``rows`` (a number
     for each, as long texts come in several pieces), whether they were

@@ -33,27 +33,35 @@ def _quoted(pattern: str) -> str:
     return "r'" + pattern.replace("'", r"\x27") + "'"
 
 
+def _running_sums(widths: str, n: str) -> str:
+    """SQL for the running sums of an array of ``n`` numbers. Each step adds
+    the sum twice as far back, so ``log2(n)`` steps are enough."""
+    return f"""
+        aggregate(
+            sequence(0, cast(ceil(log2({n})) AS int)),
+            {widths},
+            (sums, step) -> transform(sums, (x, i) -> x + coalesce(get(sums, i - shiftleft(1, step)), 0)))"""
+
+
 def _matches(kind: int) -> str:
-    """SQL for the spans of one kind in ``text``, in code points.
+    """SQL for the spans of one kind in a ``text`` that has some, in code
+    points.
 
     What lies between the matches and the matches themselves alternate, so
     their lengths add up to the positions.
     """
     _, pattern, least = PATTERNS[kind]
     quoted = _quoted(pattern)
-    return f"""
-        aggregate(
-            arrays_zip(slice(split(text, {quoted}), 1, regexp_count(text, {quoted})),
-                       regexp_extract_all(text, {quoted}, 0), regexp_extract_all(text, {quoted}, 1)),
-            struct(0 AS place, {NO_SPANS} AS spans),
-            (found, x) -> struct(
-                found.place + length(x.`0`) + length(x.`1`) AS place,
-                if(length(x.`2`) < {least}, found.spans, concat(found.spans, array(struct(
-                    found.place + length(x.`0`) AS start, {kind} AS kind, found.place + length(x.`0`) + length(x.`1`) AS end,
-                    length(x.`2`) AS length, sha2(x.`2`, 256) AS hash,
-                    x.`2` RLIKE '[0-9]' AND x.`2` RLIKE '[A-Za-z]'
-                        AND size(array_distinct(split(x.`2`, ''))) >= {LIVE_CHARACTERS} AS mixed)))) AS spans),
-            found -> found.spans)"""
+    found = f"""
+        arrays_zip(slice(split(text, {quoted}), 1, regexp_count(text, {quoted})),
+                   regexp_extract_all(text, {quoted}, 0), regexp_extract_all(text, {quoted}, 1))"""
+    ends = _running_sums("transform(found, x -> length(x.`0`) + length(x.`1`))", "size(found)")
+    spans = f"""
+        zip_with(found, {ends}, (x, end) -> struct(
+            end - length(x.`1`) AS start, {kind} AS kind, end AS end, length(x.`2`) AS length, sha2(x.`2`, 256) AS hash,
+            x.`2` RLIKE '[0-9]' AND x.`2` RLIKE '[A-Za-z]'
+                AND size(array_distinct(split(x.`2`, ''))) >= {LIVE_CHARACTERS} AS mixed))"""
+    return f"filter(transform(array({found}), found -> {spans})[0], s -> s.length >= {least})"
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "source", owner_col: str = "source") -> DataFrame:
@@ -120,5 +128,5 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         *counts,
         F.sha2(_listed(base), 256).alias("base_sha256"),
         _listed(F.when(F.col("live").isNull(), base).otherwise(F.array_sort(F.concat(base, "live")))).alias("spans"),
-        F.coalesce(F.size("live"), F.lit(0)).cast("long").alias("n_live"),
+        F.when(F.col("live").isNull(), 0).otherwise(F.size("live")).cast("long").alias("n_live"),
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpulse.llm import decontamination, exact_dedup, language, simhash, tokens
 from adpulse.llm.common import stored
@@ -37,9 +38,11 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: s
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The tokens of each document, packed as unsigned 32-bit integers."""
+    """The tokens of each document, packed as unsigned 32-bit integers, and
+    the hash of the text that they decode to."""
     ranks = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return tokens.encode(docs, ranks)
+    decoded = tokens.decode(tokens.encode(docs, ranks), ranks)
+    return decoded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

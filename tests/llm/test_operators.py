@@ -16,7 +16,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from adpulse.llm import decontamination, exact_dedup, language, repeats, scoring, secrets, sharding, simhash, tokens, warc
+from adpulse.llm import common, decontamination, exact_dedup, language, repeats, scoring, secrets, sharding, simhash, tokens, warc
 from adpulse.llm.components import components
 from adpulse.sources.tables import read_table
 
@@ -327,11 +327,11 @@ def _plain_scores(rows, wanted):
         yield i, len(words), *losses
 
 
-@pytest.mark.parametrize("id_bits, chunk_words, part_keys, stretch", [(8, 1 << 21, 1 << 20, 1 << 20), (scoring.ID_BITS, 4000, 5000, 200)])
+@pytest.mark.parametrize("id_bits, chunk_words, part_keys, stretch", [(8, 1 << 21, 1 << 20, 1 << 20), (common.ID_BITS, 4000, 5000, 200)])
 def test_scores_come_from_exact_counts(spark, odd_dir, monkeypatch, id_bits, chunk_words, part_keys, stretch):
     """Made-up texts whose words and pairs outnumber any small table."""
     for name, value in (("ID_BITS", id_bits), ("CHUNK_WORDS", chunk_words), ("PART_KEYS", part_keys), ("_STRETCH", stretch)):
-        monkeypatch.setattr(scoring, name, value)
+        monkeypatch.setattr(common if name == "ID_BITS" else scoring, name, value)
     rng = random.Random(4)
     texts = [" ".join(f"W{int(rng.paretovariate(0.6)) % 50_000}" for _ in range(rng.randint(0, 60))) for _ in range(300)]
     made = table(spark, [*texts, "w1 W2, w1 é", "", texts[0]], [*range(300), None, 300, 0]).repartition(3)
