@@ -85,16 +85,3 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     marked = maybe_in(keyed_rows(docs).select("doc_id", "row"), dropped, seed=0)
     unsure = marked.filter("found").join(dropped, "doc_id", "left_anti")
     return marked.filter("not found").select("row.*").union(unsure.select("row.*"))
-
-
-def whole_rows(docs: DataFrame) -> DataFrame:
-    """Each document's ``text`` with the whole row as its ``doc_id``, for
-    operators that decide on each row by itself. ``restored`` gives the
-    documents back."""
-    columns = [docs[f"`{c}`"].alias(f"c{i}") for i, c in enumerate(docs.columns)]
-    return docs.select(F.struct(*columns).alias("doc_id"), "text")
-
-
-def restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """The documents that ``whole_rows`` put into ``doc_id``."""
-    return rows.select(*[F.col(f"doc_id.c{i}").alias(c) for i, c in enumerate(docs.columns)])
