@@ -41,7 +41,8 @@ def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The tokens of each document, packed as unsigned 32-bit integers, and
     the hash of the text that they decode to."""
     ranks = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    decoded = tokens.decode(tokens.encode(docs, ranks), ranks)
+    # Stored in between, so that no task needs two Python workers.
+    decoded = tokens.decode(stored(tokens.encode(docs, ranks), "encoded"), ranks)
     return decoded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
