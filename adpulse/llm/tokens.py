@@ -33,7 +33,8 @@ _BEYOND_LATIN = re.compile("[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u01ba]")
 
 _CHARS = 1 << 19  # characters split at once
 _TREE_CELLS = 1 << 19  # leaves of the trees worked side by side
-_KNOWN_PIECES = 1_000_000  # pieces remembered by each worker
+_KNOWN_PIECES = 300_000  # pieces remembered by each worker, and their characters
+_KNOWN_CHARS = 1 << 24
 _LONG_PIECE = 1 << 10  # bytes from which a piece gets a tree of its own
 _NONE = np.int64(1 << 62)
 
@@ -63,6 +64,7 @@ class BytePairEncoder:
         self._bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         self._rank_of = None
         self._known: dict[str, bytes] = {}
+        self._known_chars = 0
 
     def split(self, text: str, start: int = 0, end: int | None = None) -> list[str]:
         """The pieces of ``text`` between two places."""
@@ -165,12 +167,14 @@ class BytePairEncoder:
 
     def _learn(self, pieces: Iterable[str]) -> None:
         """Encode pieces not seen before, those of like length together."""
-        if len(self._known) > _KNOWN_PIECES:
+        if len(self._known) > _KNOWN_PIECES or self._known_chars > _KNOWN_CHARS:
             self._known.clear()
+            self._known_chars = 0
         by_width: dict[int, list[tuple[str, bytes]]] = {}
         for piece in pieces:
             if piece not in self._known:
                 data = piece.encode("utf-8", "surrogatepass")
+                self._known_chars += len(piece)
                 if data in self.ranks:
                     self._known[piece] = self.ranks[data].to_bytes(4, "little")
                 elif len(data) > _LONG_PIECE:
