@@ -35,6 +35,7 @@ _CHARS = 1 << 19  # characters split at once
 _TREE_CELLS = 1 << 19  # leaves of the trees worked side by side
 _KNOWN_PIECES = 300_000  # pieces remembered by each worker, and their characters
 _KNOWN_CHARS = 1 << 24
+_ROWS = 1000
 _LONG_PIECE = 1 << 10  # bytes from which a piece gets a tree of its own
 _NONE = np.int64(1 << 62)
 
@@ -226,6 +227,13 @@ class BytePairEncoder:
         yield from ready()
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of at most ``_ROWS`` rows, to hold few results at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS):
+            yield batch.slice(start, _ROWS)
+
+
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
@@ -243,7 +251,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BytePairEncoder(shared.value, pattern)
-        for batch in batches:
+        for batch in _slices(batches):
             ids = list(encoder.encode_batch(x.as_py() for x in batch.column(1)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
@@ -256,7 +264,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = {rank: data for data, rank in shared.value.items()}.__getitem__
-        for batch in batches:
+        for batch in _slices(batches):
             ids = batch.column(batch.schema.get_field_index("ids"))
             texts = [b"".join(map(token, np.frombuffer(x.as_py() or b"", dtype="<u4").tolist())) for x in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
