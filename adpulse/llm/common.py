@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 ID_BITS = 1 << 27
 MAP_BITS = 1 << 15
 
+# Spark's setting to drop shuffle files once the query that wrote them is done.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that driver and executors share, from ``spark.checkpoint.dir``.
@@ -38,11 +41,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 
     Later steps start from the files: they do not repeat the work, and lost
-    executors cost no more than the task they were running.
+    executors cost no more than the task they were running. The shuffle files
+    behind them are dropped at once.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = new_folder(spark, name), spark.conf.get(_DROP_SHUFFLES, None)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_DROP_SHUFFLES)
+        else:
+            spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
@@ -53,24 +65,24 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("doc_id", text_hash.alias("text_hash")).alias("doc_id"), "text", F.struct("*").alias("row"))
 
 
-def maybe_in(rows: DataFrame, ids: DataFrame, seed: int) -> DataFrame:
-    """``rows`` with ``found``: true if their ``doc_id`` is in ``ids``, and for
-    few others, which depend on ``seed``.
+def maybe_in(rows: DataFrame, ids: DataFrame, seed: int, key: str = "doc_id") -> DataFrame:
+    """``rows`` with ``found``: true if their ``key`` is in ``ids``, a table of
+    one column, and for few others, which depend on ``seed``.
 
     The map that is broadcast has ``ID_BITS`` bits, however many ids there are.
     """
-    place = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(ID_BITS)).alias("place")
+    place = lambda column: F.pmod(F.xxhash64(F.lit(seed), F.col(column)), F.lit(ID_BITS)).alias("place")
     number = F.expr(f"place div {MAP_BITS}")
     maps = (
-        ids.select(place)
+        ids.select(place(ids.columns[0]))
         .select(number.alias("map"), (F.col("place") % MAP_BITS).alias("bit"))
         .repartition("map")
         .groupBy("map")
         .agg(F.bitmap_construct_agg("bit").alias("bits"))
     )
     byte = f"cast(conv(hex(substring(bits, cast(place % {MAP_BITS} div 8 as int) + 1, 1)), 16, 10) as int)"
-    found = F.expr(f"doc_id IS NOT NULL AND coalesce(getbit({byte}, cast(place % 8 as int)) = 1, false)")
-    placed = rows.select("*", place).join(F.broadcast(maps), number == F.col("map"), "left")
+    found = F.expr(f"{key} IS NOT NULL AND coalesce(getbit({byte}, cast(place % 8 as int)) = 1, false)")
+    placed = rows.select("*", place(key)).join(F.broadcast(maps), number == F.col("map"), "left")
     return placed.select(*rows.columns, found.alias("found"))
 
 

@@ -1,4 +1,4 @@
-"""Removing documents that hold passages of benchmark items.
+"""Removing passages of benchmark items, or the documents that hold them.
 
 A generalised suffix automaton accepts every sequence of words that occurs
 in an item. The words of each document stream through it; the length matched
@@ -11,17 +11,21 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.common import keyed_rows, without
+from adpulse.llm.common import keyed_rows, stored, without
 
 WINDOW = 13
 
 # A document is contaminated if passages make up one word in this many.
 COVERAGE = 20
 
+# Passages of more words than this are cut from any document.
+MOST_WORDS = 50
+
 # Items are matched in blocks of about this many words, so that an automaton
 # stays small whatever the number of items.
 BLOCK_WORDS = 200_000
@@ -246,3 +250,36 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     without words, null ones included, stay; repeated rows stay or go
     together."""
     return without(docs, find_passages(keyed_rows(docs), benchmark, window, coverage).filter("contaminated"))
+
+
+def without_runs(text: str, runs: Iterable[dict]) -> str:
+    """``text`` less some runs of its words, each from ``first`` to before
+    ``end``, and what lies between the words of a run."""
+    data = text.encode("utf-8", "surrogatepass")
+    places = [m.span() for m in re.finditer(b"[^ ]+", data.translate(_WORD_BYTES))]
+    kept, start = [], 0
+    for run in runs:
+        kept.append(data[start : places[run["first"]][0]])
+        start = places[run["end"] - 1][1]
+    return b"".join([*kept, data[start:]]).decode("utf-8", "surrogatepass")
+
+
+def cut_passages(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage: int = COVERAGE, most_words: int = MOST_WORDS
+) -> DataFrame:
+    """``docs`` with passages of benchmark items cut from their texts.
+
+    Passages of more than ``most_words`` words go from any document; from one
+    that is contaminated by ``coverage``, all go. All rows and other columns
+    stay as they are, null and empty texts too. Repeated rows are cut alike.
+    """
+    found = find_passages(keyed_rows(docs), benchmark, window, coverage)
+    runs = F.expr(f"filter(passages, p -> contaminated OR p.end - p.first > {int(most_words)})")
+    cuts = stored(found.select("doc_id", runs.alias("runs")).filter("size(runs) > 0").dropDuplicates(["doc_id"]), "passages")
+
+    @F.pandas_udf("string")
+    def rest(texts: pd.Series, runs: pd.Series) -> pd.Series:
+        return pd.Series([t if r is None else without_runs(t, r) for t, r in zip(texts, runs)], dtype=object)
+
+    rows = keyed_rows(docs).select("doc_id", "row").join(cuts, "doc_id", "left")
+    return rows.select(F.col("row").withField("text", rest("row.text", "runs")).alias("row")).select("row.*")

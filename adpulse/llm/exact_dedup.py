@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.common import keyed_rows, stored, without
+from adpulse.llm.common import keyed_rows, maybe_in, stored, without
 
 # Two primes below 2**31 and a base for each. A chunk of 2**14 bytes keeps
 # the sums of a chunk below 2**53, where float arithmetic is exact.
@@ -103,15 +103,17 @@ def colliding_keys(docs: DataFrame, marks: DataFrame, id_col: str = "doc_id", te
     The texts of each fingerprint that occurs more than once are cut into
     pieces; all pieces at one place are equal exactly if the least and the
     greatest are. Both are found with partial aggregation, so a text copied
-    a million times arrives as one row from each task.
+    a million times arrives as one row from each task. A map of fixed size
+    keeps most other texts where they are read.
     """
     # Stored, so that the join can split a fingerprint that many documents share.
     shared = stored(marks.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "shared-fingerprints")
-    suspects = marks.join(shared, KEY).select("doc_id", "text_hash", *KEY).distinct()
+    suspects = stored(marks.join(shared, KEY).select("doc_id", "text_hash", *KEY).distinct(), "suspects")
     texts = docs.select(
         F.col(id_col).alias("id"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     ).withColumn("hash", F.xxhash64(F.col("text").cast("binary")))
+    texts = maybe_in(texts, suspects.select("text_hash"), seed=0, key="hash").filter("found")
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     found = (
         texts.join(suspects, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))

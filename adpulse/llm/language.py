@@ -26,7 +26,8 @@ DISCOUNT = 0.75
 UNKNOWN = "und"
 
 # The models are fitted on about this many texts, dealt evenly over the
-# languages, each of at most so many bytes.
+# languages, each of at most so many bytes. Languages that only have longer
+# texts are learned from this many characters of each.
 SAMPLE_TEXTS = 4000
 SAMPLE_TEXT_BYTES = 20_000
 
@@ -215,19 +216,25 @@ def fit(docs: DataFrame, text_col: str = "text", language_col: str = "lang", id_
     """Fit the models on a bounded sample of the labelled rows.
 
     Rows without a language or text are left out, as are texts over
-    ``SAMPLE_TEXT_BYTES``. The ids' hashes choose the sample, so that it is
-    the same however the rows are partitioned.
+    ``SAMPLE_TEXT_BYTES`` where the language has shorter ones. The ids' hashes
+    choose the sample, so that it is the same however the rows are partitioned.
     """
     size = F.octet_length(text_col)
-    labelled = docs.filter(F.col(language_col).isNotNull() & (size > 0) & (size <= SAMPLE_TEXT_BYTES)).select(
-        F.col(language_col).alias("language"), F.col(text_col).alias("text"), F.pmod(F.xxhash64(id_col), F.lit(1_000_000)).alias("draw")
+    # A whole number below a million, and a fraction for languages of more texts.
+    draw = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) + F.pmod(F.xxhash64(F.lit(1), id_col), F.lit(1_000_000)) / 1_000_000
+    labelled = docs.filter(F.col(language_col).isNotNull() & (size > 0)).select(
+        F.col(language_col).alias("language"),
+        F.substring(text_col, 1, SAMPLE_TEXT_BYTES).alias("text"),
+        (size > SAMPLE_TEXT_BYTES).alias("long"),
+        draw.alias("draw"),
     )
-    counts = {r["language"]: r["count"] for r in labelled.groupBy("language").count().collect()}
-    if not counts:
+    counts = {(r["language"], r["long"]): r["count"] for r in labelled.groupBy("language", "long").count().collect()}
+    used = {(language, long): n for (language, long), n in counts.items() if not long or (language, False) not in counts}
+    if not used:
         return LanguageModels({})
     drawn = F.lit(False)
-    for language, n in counts.items():
-        drawn |= (F.col("language") == language) & (F.col("draw") < 1_000_000 * min(1.0, texts / len(counts) / n))
+    for (language, long), n in used.items():
+        drawn |= (F.col("language") == language) & (F.col("long") == long) & (F.col("draw") < 1_000_000 * min(1.0, texts / len(used) / n))
     samples: dict[str, list[str]] = {}
     for language, text in sorted(labelled.filter(drawn).select("language", "text").collect()):
         samples.setdefault(language, []).append(text)

@@ -29,6 +29,9 @@ SEED = 42
 # Members of buckets with more fingerprints than this are not compared in pairs.
 BUCKET_ROWS = 2048
 
+# Writing and shuffling a key costs about as much as comparing this many pairs.
+KEY_COST = 30
+
 _HASHED_AT_ONCE = 1 << 15
 
 
@@ -136,8 +139,9 @@ def candidate_estimates(prints: DataFrame, parts: list[list[int]], distance: int
     return pairs
 
 
-def allocate_thresholds(pairs: np.ndarray, sizes: list[int], n: int, distance: int) -> list[int]:
-    """A threshold for each part, -1 to leave it out, with the least cost.
+def allocate_thresholds(pairs: np.ndarray, sizes: list[int], n: int, distance: int) -> tuple[float, list[int]]:
+    """The least cost, and a threshold for each part that leads to it, -1 to
+    leave the part out.
 
     The cost of a part counts its candidate pairs and the keys written to
     find them.
@@ -149,11 +153,11 @@ def allocate_thresholds(pairs: np.ndarray, sizes: list[int], n: int, distance: i
         following: dict[int, tuple[float, list[int]]] = {}
         for total, (cost, chosen) in best.items():
             for t in range(-1, distance + 1):
-                more = 0.0 if t < 0 else pairs[i, t] + n * comb(size, t)
+                more = 0.0 if t < 0 else pairs[i, t] + KEY_COST * n * comb(size, t)
                 if total + t not in following or cost + more < following[total + t][0]:
                     following[total + t] = (cost + more, [*chosen, t])
         best = following
-    return best[distance - len(sizes) + 1][1]
+    return best[distance - len(sizes) + 1]
 
 
 def probe_masks(parts: list[list[int]], thresholds: list[int]) -> list[int]:
@@ -162,6 +166,23 @@ def probe_masks(parts: list[list[int]], thresholds: list[int]) -> list[int]:
     return [_mask(set(p) - set(left_out)) for p, t in zip(parts, thresholds) if t >= 0 for left_out in combinations(p, t)]
 
 
+def cheapest_masks(parts: list[list[int]], pairs: np.ndarray, n: int, distance: int) -> list[int]:
+    """The masks of the cheapest search among ``n`` fingerprints.
+
+    The parts as they are need few keys, but have a fixed number of values, so
+    their buckets grow with ``n``. Joined in twos they need more keys, and
+    buckets stay small among any number of fingerprints. The estimates for
+    joined parts take the distances on both as independent.
+    """
+    exact = np.diff(pairs, axis=1, prepend=0)
+    joined = [np.cumsum(np.convolve(a, b)[: distance + 1]) / max(n * (n - 1) / 2, 1) for a, b in zip(exact[::2], exact[1::2])]
+    found = []
+    for cut, estimates in ((parts, pairs), ([a + b for a, b in zip(parts[::2], parts[1::2])], np.array(joined))):
+        cost, thresholds = allocate_thresholds(estimates, [len(p) for p in cut], n, distance)
+        found.append((cost, probe_masks(cut, thresholds)))
+    return min(found)[1]
+
+
 def _links_within(members: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
     """Links that connect the members as all pairs within ``distance`` would.
 
@@ -220,8 +241,7 @@ def near_links(prints: DataFrame, distance: int = 3, bucket_rows: int = BUCKET_R
     """
     parts = correlated_parts(prints)
     pairs = candidate_estimates(prints, parts, distance)
-    thresholds = allocate_thresholds(pairs, [len(p) for p in parts], prints.count(), distance)
-    masks = [_signed(m) for m in probe_masks(parts, thresholds)]
+    masks = [_signed(m) for m in cheapest_masks(parts, pairs, prints.count(), distance)]
     keys = prints.withColumn("mask", F.explode(F.array(*map(F.lit, masks)))).withColumn("part", F.col("bits").bitwiseAND(F.col("mask")))
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

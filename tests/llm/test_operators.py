@@ -4,6 +4,7 @@ hold nulls, empty texts, repeated rows and columns with clashing names."""
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -366,3 +367,41 @@ def test_filters_keep_all_columns(spark, odd_texts, odd_dir):
     ):
         assert kept.schema == odd_texts.schema and kept.count() > 0
         assert kept.exceptAll(odd_texts).count() == 0
+
+
+@pytest.mark.parametrize("n", [10**k for k in range(3, 13)])
+def test_simhash_buckets_stay_small_at_any_size(n):
+    """Among random fingerprints, however many, a bucket's members fit in one comparison."""
+    parts = [list(range(i, i + 16)) for i in range(0, 64, 16)]
+    within = np.cumsum([math.comb(16, t) for t in range(4)]) / 2**16
+    masks = simhash.cheapest_masks(parts, np.tile(within * n * (n - 1) / 2, (4, 1)), n, 3)
+    assert max(n / 2 ** mask.bit_count() for mask in masks) < simhash.BUCKET_ROWS / 2
+    assert len(masks) <= 64
+
+
+def test_wide_simhash_parts_lose_no_group(spark, monkeypatch):
+    """With keys for nothing, the search takes the parts with the fewest candidates."""
+    monkeypatch.setattr(simhash, "KEY_COST", 0)
+    test_near_links_lose_no_group(spark, 1024)
+
+
+def test_benchmark_passages_are_cut(spark):
+    """The texts are made up: long passages always go, short ones from short texts only."""
+    item = " ".join(f"w{i}" for i in range(60))
+    words, filler = item.split(), " ".join(f"x{i}" for i in range(2000))
+    short = " ".join(words[:13])
+    texts = [f"é {item.upper()}, end", f"a, {short}! b", f"{filler} {short}", f"{filler} {item} {filler}", None, "", "w1 w2"]
+    docs = table(spark, [*texts, texts[0]], [*range(len(texts)), 0])
+    benchmark = spark.createDataFrame([("q", item), ("none", None)], "item_id string, text string")
+    found = decontamination.cut_passages(docs, benchmark)
+    assert found.columns == docs.columns
+    kept = ["é , end", "a, ! b", texts[2], f"{filler}  {filler}", None, "", "w1 w2"]
+    same([(r["doc_id"], r["text"]) for r in found.collect()], [*enumerate(kept), (0, kept[0])])
+    assert decontamination.cut_passages(docs.limit(0), benchmark).count() == 0
+
+
+def test_language_of_long_texts_only_is_learned(spark):
+    """Made-up words; the second language has no text short enough to be sampled whole."""
+    rows = [(i, "the cat sat on the mat " * 5, "en") for i in range(10)] + [(10 + i, "zwölf boxkämpfer jagen " * 1000, "de") for i in range(3)]
+    models = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert models.identify(["the mat", "boxkämpfer jagen"])[0] == ["en", "de"]
