@@ -29,14 +29,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.functions.text import float_text, tsv_line
-from adpulse.plans import area_reports, audiences, device_ranges, documents, line_jobs, log_reports, partials, text_reports
+from adpulse.plans import area_reports, audiences, click_rates, device_ranges, documents, line_jobs, log_reports, partials, text_reports
 from adpulse.session import build_session
 from adpulse.sinks.text import refuse_input_overlap, write_lines
 from adpulse.sources.log_lines import read_log_files
 from adpulse.sources.reports import read_lookup_file
 from adpulse.streaming import log_streams
 
-MODULES = (log_reports, audiences, device_ranges, line_jobs, area_reports, partials, documents, text_reports, log_streams)
+MODULES = (log_reports, audiences, click_rates, device_ranges, line_jobs, area_reports, partials, documents, text_reports, log_streams)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -11,12 +11,22 @@ from adpulse.operators import ordering as order
 from adpulse.operators.joins import join_area_reports, name_areas
 from adpulse.operators.validation import lookup_conflicts, malformed_line_report
 from adpulse.operators.words import token_count, word_count
+from adpulse.plans import area_reports, log_reports
 from adpulse.plans.area_reports import joined_day
 from adpulse.sources import log_lines
 from adpulse.sources.reports import area_lookup, metrics_side, tag_report_lines, users_side
 from tests import fixtures
 
 
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    """The hand-made inputs as a data folder."""
+    path = str(tmp_path_factory.mktemp("golden"))
+    for name in ("ad_log", "report_lines", "area_info"):
+        getattr(fixtures, name)(spark).write.parquet(f"{path}/{name}.parquet")
+    return path
+
+
 def test_advertiser_rows_exact_match(spark):
     ids = [r.id for r in flt.advertiser_rows(fixtures.ad_log(spark), "apple").collect()]
     assert sorted(ids, key=int) == ["1", "2", "4", "7", "10"]
@@ -187,3 +197,42 @@ def test_buckets_are_never_negative(spark):
         "date string, area_name string, pv bigint, click bigint, user_count bigint",
     )
     assert {(r.area_name, r.bucket) for r in order.bucket_layout(report, 3).collect()} == {("a", 2), ("b", 0), ("c", 2)}
+
+
+def test_events_and_terminals_of_each_row(spark, folder):
+    flags = {r["id"]: (r["pv"], r["click"]) for r in log_reports.event_flags(spark, folder).collect()}
+    assert flags == {i: (int(i in "1238"), int(i in ("4", "5", "9", "10"))) for i in ("1", "2", "3", "4", "5", "6", "8", "9", "10")}
+    types = {r["id"]: r["terminal_type"] for r in log_reports.terminal_classification(spark, folder).collect()}
+    assert types == {i: "Mobile" for i in "124678"} | {"3": "PC", "9": "PC", "5": "Other", "10": "Other"}
+
+
+def test_daily_and_terminal_metrics_of_advertisers(spark, folder):
+    daily = {tuple(r) for r in log_reports.advertiser_daily_metrics(spark, folder).collect()}
+    assert daily == {
+        ("apple", "20190101", 2, 1, 0.5), ("birch", "20190101", 1, 0, 0.0), ("Apple", "20190102", 0, 1, 0.0),
+        ("birch", "20190103", 0, 0, 0.0), ("cedar", "20190107", 1, 1, 1.0), ("apple", "20190107", 0, 1, 0.0),
+    }
+    by_type = {tuple(r) for r in log_reports.daily_terminal_metrics(spark, folder).collect()}
+    assert by_type == {
+        ("20190101", "Mobile", 2, 1, 0.5), ("20190101", "PC", 1, 0, 0.0), ("20190102", "Other", 0, 1, 0.0), ("20190103", "Mobile", 0, 0, 0.0),
+        ("20190107", "Mobile", 1, 0, 0.0), ("20190107", "PC", 0, 1, 0.0), ("20190107", "Other", 0, 1, 0.0),
+    }
+    terminals = {tuple(r) for r in log_reports.advertiser_terminal_report(spark, folder).collect()}
+    assert terminals == {
+        ("apple", "Mobile", 2, 1), ("apple", "Other", 0, 1), ("Apple", "Other", 0, 1), ("birch", "PC", 1, 0), ("birch", "Mobile", 0, 0),
+        ("cedar", "Mobile", 1, 0), ("cedar", "PC", 0, 1),
+    }
+
+
+def test_late_rows(spark, scratch):
+    """One row of the third day arrived with the file of the seventh."""
+    late = F.when(F.col("id") == "6", "/logs/h1/ad_20190107.txt").otherwise(F.col("log_file"))
+    fixtures.ad_log(spark).withColumn("log_file", late).write.parquet(f"{scratch}/ad_log.parquet")
+    assert [tuple(r) for r in log_reports.late_rows_by_file_day(spark, scratch).collect()] == [("20190107", "20190103", 1)]
+
+
+def test_area_reports_of_all_days_and_named_ones(spark, folder):
+    by_day = {tuple(r) for r in area_reports.area_report_by_day(spark, folder).collect()}
+    assert by_day == {("20190107", *r) for r in [("44", 25, 13, 24), ("11", 25, 9, 20), ("31", 40, 2, 33), ("99", 7, 1, 0), ("50", 0, 0, 5)]}
+    named = {tuple(r) for r in area_reports.named_area_report_inner(spark, folder).collect()}
+    assert {r[1:] for r in named} == {("广东", 25, 13, 24), ("北京", 25, 9, 20), ("上海", 40, 2, 33), ("重庆", 0, 0, 5)}
