@@ -139,9 +139,8 @@ def candidate_estimates(prints: DataFrame, parts: list[list[int]], distance: int
     return pairs
 
 
-def allocate_thresholds(pairs: np.ndarray, sizes: list[int], n: int, distance: int) -> tuple[float, list[int]]:
-    """The least cost, and a threshold for each part that leads to it, -1 to
-    leave the part out.
+def allocate_thresholds(pairs: np.ndarray, sizes: list[int], n: int, distance: int) -> list[int]:
+    """A threshold for each part, -1 to leave it out, with the least cost.
 
     The cost of a part counts its candidate pairs and the keys written to
     find them.
@@ -157,7 +156,7 @@ def allocate_thresholds(pairs: np.ndarray, sizes: list[int], n: int, distance: i
                 if total + t not in following or cost + more < following[total + t][0]:
                     following[total + t] = (cost + more, [*chosen, t])
         best = following
-    return best[distance - len(sizes) + 1]
+    return best[distance - len(sizes) + 1][1]
 
 
 def probe_masks(parts: list[list[int]], thresholds: list[int]) -> list[int]:
@@ -171,16 +170,17 @@ def cheapest_masks(parts: list[list[int]], pairs: np.ndarray, n: int, distance:
 
     The parts as they are need few keys, but have a fixed number of values, so
     their buckets grow with ``n``. Joined in twos they need more keys, and
-    buckets stay small among any number of fingerprints. The estimates for
-    joined parts take the distances on both as independent.
+    buckets stay small among any number of fingerprints. What decides are the
+    keys and the pairs that share one by chance: pairs that lie close together
+    are compared either way. The estimates for joined parts take the distances
+    on both as independent.
     """
     exact = np.diff(pairs, axis=1, prepend=0)
     joined = [np.cumsum(np.convolve(a, b)[: distance + 1]) / max(n * (n - 1) / 2, 1) for a, b in zip(exact[::2], exact[1::2])]
     found = []
     for cut, estimates in ((parts, pairs), ([a + b for a, b in zip(parts[::2], parts[1::2])], np.array(joined))):
-        cost, thresholds = allocate_thresholds(estimates, [len(p) for p in cut], n, distance)
-        found.append((cost, probe_masks(cut, thresholds)))
-    return min(found)[1]
+        found.append(probe_masks(cut, allocate_thresholds(estimates, [len(p) for p in cut], n, distance)))
+    return min(found, key=lambda masks: sum(KEY_COST + n / 2 / 2 ** m.bit_count() for m in masks))
 
 
 def _links_within(members: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
