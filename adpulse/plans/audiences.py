@@ -21,6 +21,12 @@ from adpulse.sources.tables import read_table
 # What makes two log rows the same event: all fields of the line, not its file.
 EVENT_FIELDS = ("id", "advertiser_id", "duration", "position", "area_id", "terminal_id", "view_type", "device_id", "date")
 
+# Rows that one task compares for repeated events, until that takes too many
+# tasks: for up to 200, Spark's shuffle writes rows straight to disk; for more,
+# it first gathers those of a whole file split in memory.
+TASK_ROWS = 250_000
+MAX_TASKS = 200
+
 
 def advertiser_audience_overlap(spark: SparkSession, data_dir: str, advertiser: str = DEFAULT_ADVERTISER) -> DataFrame:
     """Advertisers that reach the same devices as one advertiser, with the
@@ -102,9 +108,20 @@ def deduplicated_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows equal in all fields of the log line are one event. ``log_file`` is
     the least of its files, ``copies`` the number of its rows.
+
+    Few events repeat, so rows are shuffled as they are read: combining them
+    before would sort every file split in memory. Only events with too many
+    copies for one task are combined where they are read.
     """
     log = read_table(spark, data_dir, "ad_log")
-    return log.groupBy(*EVENT_FIELDS).agg(F.min("log_file").alias("log_file"), F.count(F.lit(1)).alias("copies"))
+    tasks = min(log.count() // TASK_ROWS + 1, MAX_TASKS)
+    bucket = F.pmod(F.xxhash64(*EVENT_FIELDS), F.lit(1 << 16)).alias("bucket")
+    crowded = F.broadcast(log.groupBy(bucket).count().where(F.col("count") > TASK_ROWS).select("bucket"))
+    rows = log.select("*", bucket)
+    few = rows.join(crowded, "bucket", "left_anti").select(*EVENT_FIELDS, "log_file", F.lit(1).cast("long").alias("copies"))
+    many = rows.join(crowded, "bucket", "left_semi").groupBy(*EVENT_FIELDS, "log_file").agg(F.count(F.lit(1)).alias("copies"))
+    events = few.union(many).repartition(tasks, *EVENT_FIELDS).groupBy(*EVENT_FIELDS)
+    return events.agg(F.min("log_file").alias("log_file"), F.sum("copies").alias("copies"))
 
 
 DEDUPLICATED_AD_LOG_SQL = f"""SELECT {', '.join(EVENT_FIELDS)}, min(log_file) AS log_file, CAST(count(*) AS BIGINT) AS copies

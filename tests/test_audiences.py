@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from adpulse.plans import audiences, log_reports
+from adpulse.schemas import AD_LOG
 
 # advertiser, device, view type, day, file
 EVENTS = [
@@ -69,6 +70,17 @@ def test_reports_run_on_the_log_without_repeats(spark, folder, tmp_path):
         audiences.write_deduplicated_ad_log(spark, folder, folder)
 
 
+def test_events_with_many_copies_are_combined_first(spark, scratch, monkeypatch):
+    """One event is shipped 40 times in three files; a NULL view type is an event of its own."""
+    monkeypatch.setattr(audiences, "TASK_ROWS", 10)
+    often = [("7", "a", "5", "1", "110000", "1.1", 1, "d1", "20190101", f"/logs/h/{'bac'[i % 3]}.txt") for i in range(40)]
+    others = [(str(i), "a", "5", "1", "110000", "1.1", None, "d1", "20190101", "/logs/h/c.txt") for i in (7, 8, 8)]
+    spark.createDataFrame(often + others, AD_LOG).write.parquet(f"{scratch}/ad_log.parquet")
+    found = audiences.deduplicated_ad_log(spark, scratch).select("id", "view_type", "log_file", "copies").collect()
+    assert {tuple(r) for r in found} == {("7", 1, "/logs/h/a.txt", 40), ("7", None, "/logs/h/c.txt", 1), ("8", None, "/logs/h/c.txt", 2)}
+    assert len(found) == 3
+
+
 def test_retargeting_audience(spark, folder, scratch):
     """Nobody saw larkspur's ads without a click some day; d4 saw the ads of alone."""
     assert rows(audiences.retargeting_audience(spark, folder)) == []

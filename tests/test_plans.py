@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from adpulse.plans import area_reports, documents, line_jobs, log_reports, partials
+from adpulse.plans import area_reports, audiences, documents, line_jobs, log_reports, partials
 from adpulse.sinks.tables import write_log_by_file_day
 from adpulse.sources.tables import read_table
 
@@ -49,6 +49,12 @@ def test_area_join_shuffles_once(spark, small_dir):
     assert plan.count("Exchange") == 1
 
 
+def test_repeated_events_are_not_sorted_before_the_shuffle(spark, small_dir):
+    """Such a sort would hold a whole file split in memory."""
+    after, before = _plan(audiences.deduplicated_ad_log(spark, small_dir)).split("Exchange", 1)
+    assert "Sort" in after and "Sort" not in before
+
+
 def test_no_plan_runs_python(spark, small_dir):
     jobs = [
         getattr(mod, name)
